@@ -113,9 +113,9 @@ class TrainingSet:
             seed=settings.seed,
             maxBins=MAX_BINS,
             featuresCol="_vector",
-            probabilityCol="_chances",
-            predictionCol="_class",
-        ).setRawPredictionCol("_margins")
+        )
+        learner.setRawPredictionCol("_margins").setProbabilityCol("_chances")
+        learner.setPredictionCol("_class")
         return DirectionModel(scaler, learner.fit(slicer.transform(self._points)))
 
     def _task_count(self, spark: SparkSession) -> int:
