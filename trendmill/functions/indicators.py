@@ -1,93 +1,80 @@
 """Technical indicators that look back a fixed number of bars.
 
-Each function returns named columns for ``DataFrame.withColumns``. Indicators merged into one call
-share a single shuffle and sort. Those on returns expect the columns of :func:`price_changes`.
+Each takes a :class:`Lookback` and returns named columns. Add them to bars with
+``trendmill.operators.indicators``, which also supplies ``ret``, ``gain``, ``loss`` and ``bar_range``.
 The recursive indicators, which look back without limit, are in ``trendmill.operators.smoothing``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendmill.functions.series import Series
+from trendmill.functions.lookback import Lookback
 
 Columns = dict[str, Column]
+Indicator = Callable[[Lookback], Columns]
 
 
-def price_changes(series: Series) -> Columns:
-    """The move of the close since the previous bar: relative, absolute, and as gain and loss."""
-    delta = F.col("close") - series.lag("close")
-    return {
-        "ret": series.change("close"),
-        "delta": delta,
-        "gain": F.when(delta > 0, delta).otherwise(0.0),
-        "loss": F.when(delta < 0, -delta).otherwise(0.0),
-    }
-
-
-def price_ratios() -> Columns:
+def price_ratios(_past: Lookback) -> Columns:
     """The shape of a single bar: its range, high and open against its close."""
     return {
-        "hl_ratio": F.try_divide(_bar_range(), "close"),
+        "hl_ratio": F.try_divide("bar_range", "close"),
         "hc_ratio": F.try_divide("high", "close"),
         "co_ratio": F.try_divide("close", "open"),
     }
 
 
-def moving_averages(series: Series, lengths: Sequence[int] = (5, 10, 20, 50)) -> Columns:
+def moving_averages(past: Lookback, lengths: Sequence[int] = (5, 10, 20, 50)) -> Columns:
     """Trailing means of the close."""
-    return {f"ma{rows}": series.rolling(F.avg, "close", rows) for rows in lengths}
+    return {f"ma{rows}": past.mean("close", rows) for rows in lengths}
 
 
-def momentum(series: Series, lengths: Sequence[int] = (5, 10, 20)) -> Columns:
+def momentum(past: Lookback, lengths: Sequence[int] = (5, 10, 20)) -> Columns:
     """Relative change of the close over several bars."""
-    return {f"mom{rows}": series.change("close", rows) for rows in lengths}
+    return {f"mom{rows}": past.change("close", rows) for rows in lengths}
 
 
-def lagged_returns(series: Series, lags: Sequence[int] = (1, 2, 3, 5)) -> Columns:
+def lagged_returns(past: Lookback, lags: Sequence[int] = (1, 2, 3, 5)) -> Columns:
     """The returns of earlier bars."""
-    return {f"lag{rows}": series.lag("ret", rows) for rows in lags}
+    return {f"lag{rows}": past.lag("ret", rows) for rows in lags}
 
 
-def relative_strength(series: Series, rows: int = 14) -> Columns:
+def relative_strength(past: Lookback, rows: int = 14) -> Columns:
     """RSI from plain means of gain and loss: 100 without losses, null without any move."""
-    gain = series.rolling(F.avg, "gain", rows)
-    loss = series.rolling(F.avg, "loss", rows)
+    gain, loss = past.mean("gain", rows), past.mean("loss", rows)
     return {"rsi": F.when(loss > 0, 100 - 100 / (1 + gain / loss)).when(gain > 0, 100.0)}
 
 
-def volume_activity(series: Series, rows: int = 10) -> Columns:
+def volume_activity(past: Lookback, rows: int = 10) -> Columns:
     """Trailing mean volume, this bar's volume against it, and the change from the previous bar."""
-    mean = series.rolling(F.avg, "volume", rows)
+    mean = past.mean("volume", rows)
     return {
         "vol_ma": mean,
         "vol_ratio": F.try_divide("volume", mean),
-        "vol_change": series.change("volume"),
+        "vol_change": past.change("volume"),
     }
 
 
-def volatility(series: Series, rows: int = 10) -> Columns:
+def volatility(past: Lookback, rows: int = 10) -> Columns:
     """Sample deviation of recent returns, not annualised."""
-    return {"volatility": series.rolling(F.stddev_samp, "ret", rows)}
+    return {"volatility": past.rolling("stddev_samp", "ret", rows)}
 
 
-def average_range(series: Series, rows: int = 14) -> Columns:
+def average_range(past: Lookback, rows: int = 14) -> Columns:
     """Mean high-low range as a share of the close. Unlike a true range it ignores opening gaps."""
-    return {"atr": F.try_divide(series.rolling(F.avg, _bar_range(), rows), "close")}
+    return {"atr": F.try_divide(past.mean("bar_range", rows), "close")}
 
 
-def price_position(series: Series, rows: int = 20) -> Columns:
+def price_position(past: Lookback, rows: int = 20) -> Columns:
     """The trailing lowest low and highest high, and where the close lies between them."""
-    low = series.rolling(F.min, "low", rows)
-    high = series.rolling(F.max, "high", rows)
+    low, high = past.rolling("min", "low", rows), past.rolling("max", "high", rows)
     return {f"low{rows}": low, f"high{rows}": high, "price_pos": _close_between(low, high)}
 
 
-def bollinger(series: Series, rows: int = 20, deviations: float = 2.0) -> Columns:
+def bollinger(past: Lookback, rows: int = 20, deviations: float = 2.0) -> Columns:
     """Bands around the mean close, their relative width, and the close's place among them."""
-    middle = series.rolling(F.avg, "close", rows)
-    deviation = series.rolling(F.stddev_samp, "close", rows)
+    middle, deviation = past.mean("close", rows), past.rolling("stddev_samp", "close", rows)
     reach = deviation * deviations
     lower, upper = middle - reach, middle + reach
     return {
@@ -101,9 +88,5 @@ def bollinger(series: Series, rows: int = 20, deviations: float = 2.0) -> Column
     }
 
 
-def _bar_range() -> Column:
-    return F.col("high") - F.col("low")
-
-
 def _close_between(low: Column, high: Column) -> Column:
     return F.try_divide(F.col("close") - low, high - low)

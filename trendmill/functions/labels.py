@@ -3,19 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trendmill.functions.numeric import flag
+from trendmill.functions.numeric import flag, relative_change
 from trendmill.functions.series import Series
 from trendmill.settings import CALL_CUTOFF, ENTRY_CUTOFF, UP_THRESHOLD
 
 
-def up_move(threshold: float | Column = UP_THRESHOLD) -> Column:
-    """1 if this bar's ``ret`` is above the threshold; 0 if it is not or is missing."""
-    return flag(F.col("ret") > threshold)
+def up_move(ret: Column, threshold: float | Column = UP_THRESHOLD) -> Column:
+    """1 if the return is above the threshold; 0 if it is not or is missing."""
+    return flag(ret > threshold)
 
 
 def up_move_ahead(series: Series, horizon: int = 1, threshold: float = UP_THRESHOLD) -> Column:
     """The label of the bar ``horizon`` rows later; null where the series ends before it."""
-    return series.lead(up_move(threshold), horizon) if horizon else up_move(threshold)
+    ret = relative_change(series.lead("close", horizon), series.lead("close", horizon - 1))
+    return F.when(series.lead(series.order, horizon).isNotNull(), up_move(ret, threshold))
 
 
 def predicted_class(cutoff: float = CALL_CUTOFF) -> Column:

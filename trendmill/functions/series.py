@@ -48,11 +48,6 @@ class Series:
         """The relative change since ``rows`` rows earlier."""
         return relative_change(value, self.lag(value, rows))
 
-    def rolling(self, aggregate: Aggregate, value: Column | str, rows: int) -> Column:
-        """The aggregate of the last ``rows`` values; null unless all of them are present."""
-        frame = self.window.rowsBetween(1 - rows, Window.currentRow)
-        return F.when(F.count(value).over(frame) == rows, aggregate(value).over(frame))
-
     def running(self, aggregate: Aggregate, value: Column | str) -> Column:
         """The aggregate of all values up to and including this row."""
         frame = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,6 +1,7 @@
 """Between Arrow columns, where missing is null, and NumPy arrays, where it is NaN."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,5 +20,33 @@ def matrix(table: pa.Table, columns: Sequence[str]) -> np.ndarray:
 def with_vectors(table: pa.Table, vectors: Mapping[str, np.ndarray]) -> pa.Table:
     """The table with the named arrays as further columns."""
     for name, values in vectors.items():
-        table = table.append_column(name, pa.array(values, pa.float64(), from_pandas=True))
+        table = table.append_column(name, _column(values))
     return table
+
+
+def scan_series(
+    batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]], advance: Callable, names: Sequence[str]
+) -> Iterator[pa.Array]:
+    """Run a recursion along the series of a sorted partition, one Arrow batch at a time.
+
+    A batch holds the values, their row numbers within the series, and the state to start from on
+    each row 1. ``advance(values, state)`` returns one row of results per name, and the next state.
+    """
+    state, last_row = None, 0
+    for value_column, row_column, entry_states in batches:
+        values = value_column.to_numpy(zero_copy_only=False)
+        row_numbers = row_column.to_numpy()
+        starts = row_numbers == 1
+        if not np.all(starts | (np.diff(row_numbers, prepend=last_row) == 1)):
+            raise RuntimeError("The rows of a series did not arrive together and in order.")
+        results = np.empty((len(names), len(values)))
+        for first, end in pairwise(sorted({0, *np.flatnonzero(starts), len(values)})):
+            if starts[first]:
+                state = entry_states[first].as_py()
+            results[:, first:end], state = advance(values[first:end], state)
+            last_row = row_numbers[end - 1]
+        yield pa.StructArray.from_arrays([_column(result) for result in results], list(names))
+
+
+def _column(values: np.ndarray) -> pa.Array:
+    return pa.array(values, pa.float64(), from_pandas=True)

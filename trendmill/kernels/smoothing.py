@@ -1,5 +1,6 @@
 """Exponential averages over one stretch of a series, resumable from the stretch before it."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -64,10 +65,23 @@ def macd_averages(prices: np.ndarray, spans: MacdSpans, state: MacdState) -> np.
     return np.stack([fast, slow, exponential_average(fast - slow, spans.signal, state.signal)])
 
 
-def macd_lines(prices: np.ndarray, spans: MacdSpans, state: MacdState) -> dict[str, np.ndarray]:
-    """The MACD line and its signal line at every price."""
-    fast, slow, signal = macd_averages(prices, spans, state)
-    return {"macd_line": fast - slow, "macd_signal": signal}
+def advance_average(
+    values: np.ndarray, state: tuple[float, int] | None, span: int
+) -> tuple[np.ndarray, tuple[float, int]]:
+    """One row of averages over a stretch, and the level and idle rows to resume from."""
+    level, idle = state or (np.nan, 0)
+    average = exponential_average(values, span, level, idle)
+    return average[None], (average[-1], _idle_after(values, idle))
+
+
+def advance_macd(
+    prices: np.ndarray, state: Sequence[float] | None, spans: MacdSpans
+) -> tuple[np.ndarray, MacdState]:
+    """The MACD line and its signal line over a stretch, and the state to resume from."""
+    start = MacdState(*state or ())
+    fast, slow, signal = macd_averages(prices, spans, start)
+    end = MacdState(fast[-1], slow[-1], signal[-1], _idle_after(prices, start.idle))
+    return np.stack([fast - slow, signal]), end
 
 
 def block_effect(prices: np.ndarray, spans: MacdSpans) -> BlockEffect:
@@ -75,7 +89,7 @@ def block_effect(prices: np.ndarray, spans: MacdSpans) -> BlockEffect:
     present = np.flatnonzero(~np.isnan(prices))
     if not len(present):
         return BlockEffect(leading_gap=len(prices))
-    first, last = int(present[0]), int(present[-1])
+    first = int(present[0])
     silence = prices[first + 1 :] * 0
     memory = [
         macd_averages(silence, spans, MacdState(*unit))[:, -1] if len(silence) else unit
@@ -83,7 +97,7 @@ def block_effect(prices: np.ndarray, spans: MacdSpans) -> BlockEffect:
     ]
     return BlockEffect(
         leading_gap=first,
-        trailing_gap=len(prices) - 1 - last,
+        trailing_gap=_idle_after(prices, 0),
         first_price=float(prices[first]),
         fresh_end=macd_averages(prices, spans, MacdState())[:, -1].tolist(),
         memory=np.column_stack(memory).tolist(),
@@ -103,3 +117,8 @@ def state_after(state: MacdState, block: BlockEffect, spans: MacdSpans) -> MacdS
     head_start = at_first_price - (block.first_price, block.first_price, 0.0)
     at_end = block.fresh_end + np.array(block.memory) @ head_start
     return MacdState(*at_end.tolist(), idle=block.trailing_gap)
+
+
+def _idle_after(values: np.ndarray, idle: int) -> int:
+    present = np.flatnonzero(~np.isnan(values))
+    return len(values) - 1 - int(present[-1]) if len(present) else idle + len(values)

@@ -9,19 +9,42 @@ from trendmill.functions import indicators
 from trendmill.functions.labels import up_move, up_move_ahead
 from trendmill.functions.series import DAILY, INTRADAY, Series
 from trendmill.operators.blocks import BLOCK, Blocks, BlockSize
+from trendmill.operators.indicators import IndicatorSet
 from trendmill.operators.smoothing import MACD_COLUMNS, with_blockwise_macd, with_macd
 from trendmill.settings import FEATURES, TAIL_ROWS, UP_THRESHOLD
 
 # The longest window of any feature, and so the first bar that can have them all.
 WARM_UP_BARS = 50
 
+_FEATURE_SOURCES = (
+    indicators.moving_averages,
+    indicators.price_ratios,
+    indicators.relative_strength,
+    indicators.volume_activity,
+    indicators.volatility,
+    indicators.average_range,
+    indicators.momentum,
+    indicators.lagged_returns,
+    indicators.price_position,
+    indicators.bollinger,
+)
+
 
 def with_labels(
-    bars: DataFrame, series: Series = DAILY, threshold: float = UP_THRESHOLD
+    bars: DataFrame, series: Series = DAILY, threshold: float = UP_THRESHOLD, horizon: int = 1
 ) -> DataFrame:
-    """Add each bar's price changes, its up-move label ``target`` and ``is_newest``."""
-    changes = indicators.price_changes(series) | {"is_newest": series.is_newest()}
-    return bars.withColumns(changes).withColumn("target", up_move(threshold))
+    """Add the up-move labels and ``is_newest`` to every bar.
+
+    ``target`` is the bar's own move. Most features contain the same close, so a model of ``target``
+    describes the day and does not forecast it. ``next_target``, the move ``horizon`` bars later,
+    does not leak; it is null where the series ends before that bar.
+    """
+    labels = {
+        "target": up_move(series.change("close"), threshold),
+        "next_target": up_move_ahead(series, horizon, threshold),
+        "is_newest": series.is_newest(),
+    }
+    return bars.withColumns(labels)
 
 
 def with_features(
@@ -31,14 +54,8 @@ def with_features(
     threshold: float = UP_THRESHOLD,
     horizon: int = 1,
 ) -> DataFrame:
-    """Add the named features and the labels to every bar, with one shuffle.
-
-    ``target`` is the bar's own move. Most features contain the same close, so a model of ``target``
-    describes the day and does not forecast it. ``next_target``, the move ``horizon`` bars later,
-    does not leak.
-    """
-    rows = _with_window_features(bars, series, features, threshold, horizon)
-    rows = rows.drop("high", "low", "volume")
+    """Add at least the named features, and the labels, to every bar, with one shuffle."""
+    rows = _indicators_for(features).add_to(with_labels(bars, series, threshold, horizon), series)
     return with_macd(rows, series=series) if _needs_macd(features) else rows
 
 
@@ -50,9 +67,9 @@ def with_long_series_features(
     size: BlockSize = BlockSize(),
 ) -> DataFrame:
     """:func:`with_features` for series of any length."""
-    blocks = Blocks(bars, WARM_UP_BARS - 1, series, size)
-    rows = blocks.apply(lambda part, axis: _with_window_features(part, axis, features, threshold))
-    rows = rows.drop("high", "low", "volume")
+    wanted = _indicators_for(features)
+    blocks = Blocks(bars, wanted.lookback, series, size)
+    rows = blocks.apply(lambda part, axis: wanted.add_to(with_labels(part, axis, threshold), axis))
     return (with_blockwise_macd(rows, blocks) if _needs_macd(features) else rows).drop(BLOCK)
 
 
@@ -153,24 +170,13 @@ def _needs_macd(features: Sequence[str]) -> bool:
     return any(name in MACD_COLUMNS for name in features)
 
 
-def _with_window_features(
-    bars: DataFrame, series: Series, features: Sequence[str], threshold: float, horizon: int = 1
-) -> DataFrame:
-    known = {
-        **indicators.moving_averages(series),
-        **indicators.price_ratios(),
-        **indicators.relative_strength(series),
-        **indicators.volume_activity(series),
-        **indicators.volatility(series),
-        **indicators.average_range(series),
-        **indicators.momentum(series),
-        **indicators.lagged_returns(series),
-        **indicators.price_position(series),
-        **indicators.bollinger(series),
-    }
-    wanted = window_features(features)
-    if unknown := [name for name in wanted if name not in known]:
-        raise ValueError(f"Unknown features: {', '.join(unknown)}")
-    columns = {name: known[name] for name in wanted}
-    columns["next_target"] = up_move_ahead(series, horizon, threshold)
-    return with_labels(bars, series, threshold).withColumns(columns).drop("delta", "gain", "loss")
+def _indicators_for(features: Sequence[str]) -> IndicatorSet:
+    """Take in indicators until all window features are covered. Spark prunes the surplus columns."""
+    wanted, missing = IndicatorSet(), set(window_features(features))
+    for indicator in _FEATURE_SOURCES:
+        if missing:
+            wanted.include(indicator)
+            missing -= wanted.columns.keys()
+    if missing:
+        raise ValueError(f"Unknown features: {', '.join(sorted(missing))}")
+    return wanted

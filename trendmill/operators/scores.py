@@ -26,7 +26,7 @@ def current_scores(deliveries: DataFrame) -> DataFrame:
 def outcomes(bars: DataFrame, threshold: float = UP_THRESHOLD) -> DataFrame:
     """What prices did: the close, return and label of every daily bar that has a return."""
     returns = bars.select("symbol", "date", "close", DAILY.change("close").alias("ret"))
-    return returns.where(F.isnotnull("ret")).withColumn("target", up_move(threshold))
+    return returns.where(F.isnotnull("ret")).withColumn("target", up_move(F.col("ret"), threshold))
 
 
 def attach_outcomes(scores: DataFrame, known: DataFrame) -> DataFrame:

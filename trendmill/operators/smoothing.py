@@ -1,25 +1,27 @@
 """Exponential averages and MACD: recursions over the whole history, which no window can express.
 
-Apply these after any window indicators on the same axis; they then reuse that shuffle.
+They share the shuffle and sort of any windows on the same axis. Only the smoothed column goes to
+Python, in Arrow batches, so no series is ever held in memory as a whole.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from trendmill.functions.series import DAILY, Series
-from trendmill.kernels.arrays import vector, with_vectors
+from trendmill.kernels.arrays import scan_series, vector
 from trendmill.kernels.smoothing import (
     BlockEffect,
     MacdSpans,
     MacdState,
+    advance_average,
+    advance_macd,
     block_effect,
-    exponential_average,
-    macd_lines,
     state_after,
 )
 from trendmill.operators.blocks import BLOCK, Blocks
@@ -30,7 +32,6 @@ _EFFECT_FIELDS = (
     "leading_gap bigint, trailing_gap bigint, first_price double,"
     " fresh_end array<double>, memory array<array<double>>"
 )
-_STATE_FIELDS = "fast double, slow double, signal double, idle bigint"
 
 
 def with_exponential_averages(
@@ -40,29 +41,26 @@ def with_exponential_averages(
     series: Series = DAILY,
 ) -> DataFrame:
     """Add ``ema<span>`` for each span, on series that fit one task."""
-    order = series.order
-    named_spans = {f"ema{span}": span for span in spans}
+    for span in spans:
+        bars = _scan(bars, series, column, partial(advance_average, span=span), [f"ema{span}"])
+    return bars
 
-    def smooth(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(order)
-        values = vector(rows, column)
-        return with_vectors(
-            rows, {name: exponential_average(values, span) for name, span in named_spans.items()}
-        )
 
-    return bars.groupBy(*series.keys).applyInArrow(smooth, _with_doubles(bars, named_spans))
-
-
-def with_macd(bars: DataFrame, spans: MacdSpans = MacdSpans(), series: Series = DAILY) -> DataFrame:
-    """Add the MACD line, its signal line and their difference, on series that fit one task."""
-    order = series.order
-
-    def smooth(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(order)
-        return with_vectors(rows, macd_lines(vector(rows, "close"), spans, MacdState()))
+def with_macd(
+    bars: DataFrame,
+    spans: MacdSpans = MacdSpans(),
+    series: Series = DAILY,
+    entry_state: Column | None = None,
+) -> DataFrame:
+    """Add the MACD line, its signal line and their gap, on series that fit one task.
 
-    schema = _with_doubles(bars, MACD_COLUMNS[:2])
-    return _with_histogram(bars.groupBy(*series.keys).applyInArrow(smooth, schema))
+    The feature set holds that gap under two names, ``macd_hist`` and ``macd_diff``. A series that
+    continues an earlier one has the fields of a :class:`MacdState` in ``entry_state``.
+    """
+    advance = partial(advance_macd, spans=spans)
+    rows = _scan(bars, series, "close", advance, ["macd_line", "macd_signal"], entry_state)
+    gap = F.col("macd_line") - F.col("macd_signal")
+    return rows.withColumns({"macd_hist": gap, "macd_diff": gap})
 
 
 def with_blockwise_macd(
@@ -70,28 +68,47 @@ def with_blockwise_macd(
 ) -> DataFrame:
     """:func:`with_macd` for series of any length. ``rows`` are the bars as ``blocks`` gave them.
 
-    Every block is smoothed in its own task, from the exact state in which the whole earlier history
+    Every block is smoothed on its own, from the exact state in which the whole earlier history
     leaves the averages. Nothing is truncated.
     """
-    keys, order = blocks.series.keys, blocks.series.order
+    # A hash join leaves the rows partitioned and sorted as they are.
+    states = _entry_states(blocks, spans).hint("shuffle_hash")
+    seeded = rows.join(states, list(blocks.series.keys), "left")
+    return with_macd(seeded, spans, blocks.series, F.col("_entry")).drop("_entry")
+
+
+def _scan(
+    rows: DataFrame,
+    series: Series,
+    column: str,
+    advance: Callable,
+    names: Sequence[str],
+    entry_state: Column | None = None,
+) -> DataFrame:
+    """Add the named results of a recursion along each series; see :func:`scan_series`."""
 
-    def smooth(block: pa.Table, entry: pa.Table) -> pa.Table:
-        block = block.sort_by(order)
-        carried = entry.select(MacdState._fields).to_pylist()
-        state = MacdState(**carried[0]) if carried else MacdState()
-        return with_vectors(block, macd_lines(vector(block, "close"), spans, state))
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def recursion(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return scan_series(batches, advance, names)
 
-    paired = rows.groupBy(*keys).cogroup(_entry_states(blocks, spans).groupBy(*keys))
-    return _with_histogram(paired.applyInArrow(smooth, _with_doubles(rows, MACD_COLUMNS[:2])))
+    state = F.when(F.col("_row") == 1, entry_state).cast("array<double>")
+    # A result depends on the rows before it, so the optimizer must not move a filter ahead of it.
+    results = recursion.asNondeterministic()(F.col(column).cast("double"), "_row", state)
+    return (
+        rows.withColumn("_row", F.row_number().over(series.window))
+        .sortWithinPartitions(*series.row_key)
+        .withColumn("_results", results)
+        .select(*rows.columns, "_results.*")
+    )
 
 
 def _entry_states(blocks: Blocks, spans: MacdSpans) -> DataFrame:
     """The state entering each later block: summarise all blocks at once, then chain the summaries."""
-    keys, block_number, order = list(blocks.series.keys), BLOCK, blocks.series.order
+    keys, order = list(blocks.series.keys), blocks.series.order
     earlier = blocks.preceding_rows().select(*keys, order, "close")
     key_fields = earlier.select(*keys).schema.fields
     effect_schema = StructType(key_fields + StructType.fromDDL(_EFFECT_FIELDS).fields)
-    state_schema = StructType(key_fields + StructType.fromDDL(_STATE_FIELDS).fields)
+    state_schema = StructType(key_fields + StructType.fromDDL("_entry array<double>").fields)
     effect_layout, state_layout = to_arrow_schema(effect_schema), to_arrow_schema(state_schema)
 
     def summarise(block: pa.Table) -> pa.Table:
@@ -101,21 +118,11 @@ def _entry_states(blocks: Blocks, spans: MacdSpans) -> DataFrame:
 
     def chain(effects: pa.Table) -> pa.Table:
         state, entries = MacdState(), []
-        for row in effects.sort_by(block_number).to_pylist():
+        for row in effects.sort_by(BLOCK).to_pylist():
             effect = BlockEffect(*(row[field] for field in BlockEffect._fields))
             state = state_after(state, effect, spans)
-            entries.append(row | state._asdict())
+            entries.append(row | {"_entry": list(state)})
         return pa.Table.from_pylist(entries, state_layout)
 
     summaries = earlier.groupBy(*keys).applyInArrow(summarise, effect_schema)
     return summaries.groupBy(*blocks.whole.keys).applyInArrow(chain, state_schema)
-
-
-def _with_histogram(rows: DataFrame) -> DataFrame:
-    """The feature set holds the gap between line and signal under two names."""
-    gap = F.col("macd_line") - F.col("macd_signal")
-    return rows.withColumns({"macd_hist": gap, "macd_diff": gap})
-
-
-def _with_doubles(rows: DataFrame, names: Iterable[str]) -> StructType:
-    return StructType(rows.schema.fields + [StructField(name, DoubleType()) for name in names])

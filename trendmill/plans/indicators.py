@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.functions import indicators
-from trendmill.functions.labels import up_move_ahead
-from trendmill.functions.series import DAILY
 from trendmill.operators.features import drop_newest, with_labels
+from trendmill.operators.indicators import with_indicators, with_price_changes
 from trendmill.operators.metrics import class_counts, label_entropy
 from trendmill.operators.smoothing import with_exponential_averages, with_macd
 from trendmill.sources.tables import read_daily_bars
@@ -14,8 +13,7 @@ from trendmill.sources.tables import read_daily_bars
 
 def direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every bar but the newest its return and the up-move labels of that day and the next."""
-    rows = with_labels(read_daily_bars(spark, data_dir))
-    rows = drop_newest(rows.withColumn("next_target", up_move_ahead(DAILY)))
+    rows = drop_newest(with_price_changes(with_labels(read_daily_bars(spark, data_dir))))
     return rows.select("symbol", "date", "close", "ret", "target", "next_target")
 
 
@@ -34,8 +32,7 @@ def partition_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each day's change, gain and loss, and the 14-day RSI."""
-    rows = read_daily_bars(spark, data_dir).withColumns(indicators.price_changes(DAILY))
-    rows = rows.withColumns(indicators.relative_strength(DAILY))
+    rows = with_indicators(read_daily_bars(spark, data_dir), indicators.relative_strength)
     return rows.select("symbol", "date", "delta", "gain", "loss", "rsi")
 
 
@@ -52,25 +49,25 @@ def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the 20-day deviation of the close and the bands two deviations around its mean."""
-    rows = read_daily_bars(spark, data_dir).withColumns(indicators.bollinger(DAILY))
+    rows = with_indicators(read_daily_bars(spark, data_dir), indicators.bollinger)
     return rows.select("symbol", "date", "close_std", "bb_middle", "bb_upper", "bb_lower")
 
 
 def bollinger_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the width of the Bollinger bands and where the close lies among them."""
-    rows = read_daily_bars(spark, data_dir).withColumns(indicators.bollinger(DAILY))
+    rows = with_indicators(read_daily_bars(spark, data_dir), indicators.bollinger)
     return rows.select("symbol", "date", "bb_pct_b", "bb_width", "bb_distance")
 
 
 def price_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each bar's shape by its range, high and open against its close."""
-    rows = read_daily_bars(spark, data_dir).withColumns(indicators.price_ratios())
+    rows = with_indicators(read_daily_bars(spark, data_dir), indicators.price_ratios)
     return rows.select("symbol", "date", "hl_ratio", "hc_ratio", "co_ratio")
 
 
 def price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locate each close within the trailing 20-day price range."""
-    rows = read_daily_bars(spark, data_dir).withColumns(indicators.price_position(DAILY))
+    rows = with_indicators(read_daily_bars(spark, data_dir), indicators.price_position)
     return rows.select("symbol", "date", "low20", "high20", "price_pos")
 
 

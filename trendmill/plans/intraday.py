@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendmill.functions import indicators
-from trendmill.functions.series import Series
 from trendmill.operators.blocks import Blocks
 from trendmill.operators.features import drop_incomplete, drop_newest, with_long_series_features
+from trendmill.operators.indicators import with_long_series_indicators
 from trendmill.operators.rollup import roll_up_to_days
 from trendmill.operators.smoothing import with_blockwise_macd
 from trendmill.operators.statistics import approximate_percentiles
@@ -16,43 +16,29 @@ from trendmill.sources.tables import read_intraday_bars
 
 def intraday_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the mean close over the last 5, 10, 20 and 50 one-second bars."""
-
-    def windows(bars: DataFrame, series: Series) -> DataFrame:
-        return bars.withColumns(indicators.moving_averages(series))
-
-    rows = Blocks(read_intraday_bars(spark, data_dir), lookback=49).apply(windows)
+    bars = read_intraday_bars(spark, data_dir)
+    rows = with_long_series_indicators(bars, indicators.moving_averages)
     return rows.select("symbol", "ts", "close", "ma5", "ma10", "ma20", "ma50")
 
 
 def intraday_volume_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each one-second bar's volume with its trailing mean and with the previous bar."""
-
-    def windows(bars: DataFrame, series: Series) -> DataFrame:
-        return bars.withColumns(indicators.volume_activity(series))
-
-    rows = Blocks(read_intraday_bars(spark, data_dir), lookback=9).apply(windows)
+    bars = read_intraday_bars(spark, data_dir)
+    rows = with_long_series_indicators(bars, indicators.volume_activity)
     return rows.select("symbol", "ts", "volume", "vol_ma", "vol_ratio", "vol_change")
 
 
 def intraday_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure short-term risk by the rolling deviation of returns and the average bar range."""
-
-    def windows(bars: DataFrame, series: Series) -> DataFrame:
-        returns = bars.withColumn("ret", series.change("close"))
-        return returns.withColumns(indicators.volatility(series) | indicators.average_range(series))
-
-    rows = Blocks(read_intraday_bars(spark, data_dir), lookback=13).apply(windows)
+    bars = read_intraday_bars(spark, data_dir)
+    rows = with_long_series_indicators(bars, indicators.volatility, indicators.average_range)
     return rows.select("symbol", "ts", "ret", "volatility", "atr")
 
 
 def intraday_momentum_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute one-second returns, their lags, and momentum over 5, 10 and 20 bars."""
-
-    def windows(bars: DataFrame, series: Series) -> DataFrame:
-        returns = bars.withColumn("ret", series.change("close"))
-        return returns.withColumns(indicators.lagged_returns(series) | indicators.momentum(series))
-
-    rows = Blocks(read_intraday_bars(spark, data_dir), lookback=20).apply(windows)
+    bars = read_intraday_bars(spark, data_dir)
+    rows = with_long_series_indicators(bars, indicators.lagged_returns, indicators.momentum)
     return rows.select(
         "symbol", "ts", "ret", "lag1", "lag2", "lag3", "lag5", "mom5", "mom10", "mom20"
     )
@@ -84,9 +70,6 @@ def intraday_daily_bars(
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each symbol's distribution of bar-to-bar returns, to choose a label threshold."""
-
-    def windows(bars: DataFrame, series: Series) -> DataFrame:
-        return bars.withColumn("ret", series.change("close"))
-
-    rows = Blocks(read_intraday_bars(spark, data_dir), lookback=1).apply(windows)
+    bars = read_intraday_bars(spark, data_dir)
+    rows = with_long_series_indicators(bars)
     return approximate_percentiles(rows, ["symbol"], "ret", (5, 25, 50, 75, 95))

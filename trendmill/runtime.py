@@ -8,7 +8,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,10 +66,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, for wide rows that are read a few columns at a time."""
     path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that skips dictionaries for doubles, which seldom repeat and are slow to try."""
+    plain = {f"parquet.enable.dictionary#{name}": False for name, t in rows.dtypes if t == "double"}
+    return rows.write.format("parquet").options(**plain)
+
+
 def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a handful of records, such as one per feature or fold, into a DataFrame."""
     fields = StructType.fromDDL(schema)

@@ -9,8 +9,10 @@ from pyspark.sql.types import StructType
 
 from trendmill.operators.joins import KeySet
 from trendmill.operators.versions import latest
+from trendmill.runtime import parquet_writer
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class KeyedTable:
@@ -80,8 +82,8 @@ class KeyedTable:
         stored = rows.select(
             *self.columns, deleted.alias("deleted"), F.lit(number).cast("bigint").alias("write_no")
         )
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{number:012d}-{uuid.uuid4().hex[:8]}-{kind}")
+        writer = parquet_writer(stored).option(_MARK_COMPLETE, True)
+        writer.save(f"{self.path}/{number:012d}-{uuid.uuid4().hex[:8]}-{kind}")
 
     def _live_folders(self) -> list[str]:
         complete = self._complete_folders()

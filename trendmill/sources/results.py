@@ -3,9 +3,9 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from trendmill.runtime import concurrently, new_folder
+from trendmill.runtime import concurrently, new_folder, parquet_writer
 
 log = logging.getLogger(__name__)
 
@@ -39,12 +39,12 @@ class ResultFolder:
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back."""
-        self._writer(name, rows, partition_by).parquet(self.path(name))
+        self._write(name, parquet_writer(rows), partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
     def save_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table of headed CSV files and return it as read back."""
-        self._writer(name, rows, partition_by).options(**_CSV_OPTIONS).csv(self.path(name))
+        self._write(name, rows.write.format("csv").options(**_CSV_OPTIONS), partition_by)
         reader = self.spark.read.schema(rows.schema).options(**_CSV_READ_OPTIONS)
         return reader.csv(self.path(name)).select(*rows.columns)
 
@@ -53,7 +53,7 @@ class ResultFolder:
         saved = concurrently(self.spark, lambda table: self.save(*table), tables.items())
         return dict(zip(tables, saved, strict=True))
 
-    def _writer(self, name: str, rows: DataFrame, partition_by: Sequence[str]):
+    def _write(self, name: str, writer: DataFrameWriter, partition_by: Sequence[str]) -> None:
         log.info("Writing %s", self.path(name))
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        return writer.partitionBy(*partition_by) if partition_by else writer
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.save(self.path(name), partitionBy=list(partition_by) or None)

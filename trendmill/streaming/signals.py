@@ -9,7 +9,8 @@ from trendmill.functions import indicators
 from trendmill.functions.labels import direction
 from trendmill.functions.series import DAILY
 from trendmill.models.classifier import Boosting, DirectionModel, fit_classifier
-from trendmill.operators.features import forecast_rows, with_labels
+from trendmill.operators.features import forecast_rows
+from trendmill.operators.indicators import with_indicators
 from trendmill.operators.joins import KeySet
 from trendmill.operators.metrics import confusion_matrix, with_rates
 from trendmill.operators.scores import attach_outcomes, current_scores, outcomes
@@ -49,13 +50,11 @@ class IndicatorFeed(Feed):
 
     def apply(self, batch: DataFrame) -> None:
         self.closes.upsert(with_finite_prices(latest(batch, DAILY.row_key, ["bar_id"])))
-        touched = with_labels(self.closes.read(KeySet(batch, ["symbol"])))
-        windows = {
-            "n_bars": DAILY.running(F.count, "date"),
-            **indicators.moving_averages(DAILY),
-            **indicators.relative_strength(DAILY),
-        }
-        self.newest.upsert(with_macd(touched.withColumns(windows)).where("is_newest"))
+        touched = self.closes.read(KeySet(batch, ["symbol"])).withColumns(
+            {"n_bars": DAILY.running(F.count, "date"), "is_newest": DAILY.is_newest()}
+        )
+        rows = with_indicators(touched, indicators.moving_averages, indicators.relative_strength)
+        self.newest.upsert(with_macd(rows).where("is_newest"))
 
     def result(self) -> DataFrame:
         return self.newest.read()
