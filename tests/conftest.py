@@ -1,9 +1,10 @@
-"""One Spark session for all tests, and the folder of sample tables."""
+"""One Spark session for all tests, and the folders of input tables."""
 
 import os
 
 import pytest
 
+from tests.odd_tables import odd_tables, write_tables
 from trendmill.runtime import build_session
 
 
@@ -34,3 +35,13 @@ def data_root():
 @pytest.fixture(scope="session")
 def data_dir(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

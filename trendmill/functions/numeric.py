@@ -22,6 +22,11 @@ def rate(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value, brought within its limits. Null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it fails or is unknown."""
     return F.when(condition, 1).otherwise(0)

@@ -5,43 +5,38 @@ features, variance splits, log loss, a first tree of full weight), so that a set
 in both.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
 MAX_BINS = 32
 
 
+class Boosting(NamedTuple):
+    """The settings of one fit of gradient-boosted trees with log loss."""
+
+    learning_rate: float = 0.1
+    max_depth: int = 3
+    n_estimators: int = 100
+    subsample: float = 1.0
+    seed: int = 42
+
+
 def staged_probabilities(
-    features: np.ndarray,
-    labels: np.ndarray,
-    stages: Collection[int],
-    max_depth: int,
-    learning_rate: float,
-    subsample: float,
-    seed: int,
-) -> Iterator[tuple[int, np.ndarray]]:
-    """Learn from the first ``len(labels)`` rows and give the others their chance of label 1.
-
-    Yields the number of trees and the chances each time that number reaches one of ``stages``.
-    """
+    features: np.ndarray, labels: np.ndarray, settings: Boosting
+) -> Iterator[np.ndarray]:
+    """Learn from the first ``len(labels)`` rows. After each tree, yield the others' chances of 1."""
     n_train = len(labels)
     cells = _histogram_cells(features, n_train)
-    random = np.random.default_rng(seed)
-    margin = np.zeros(len(features))
-    for n_trees in range(1, max(stages) + 1):
-        if n_trees == 1:
-            weight, response = 1.0, 2 * labels - 1
-        else:
-            weight, response = learning_rate, 4 * (labels - _probability(margin[:n_train]))
-        sample = np.flatnonzero(random.random(n_train) < subsample)
-        margin += weight * _tree_predictions(cells, sample, response[sample], max_depth)
-        if n_trees in stages:
-            yield n_trees, _probability(margin[n_train:])
-
-
-def _probability(margin: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margin)) / 2
+    random = np.random.default_rng(settings.seed)
+    margin, weight, response = np.zeros(len(features)), 1.0, 2 * labels - 1
+    for _ in range(settings.n_estimators):
+        sample = np.flatnonzero(random.random(n_train) < settings.subsample)
+        margin += weight * _tree_predictions(cells, sample, response[sample], settings.max_depth)
+        chances = (1 + np.tanh(margin)) / 2
+        weight, response = settings.learning_rate, 4 * (labels - chances[:n_train])
+        yield chances[n_train:]
 
 
 def _histogram_cells(features: np.ndarray, n_train: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorSlicer
@@ -10,10 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendmill.kernels.boosting import MAX_BINS
+from trendmill.kernels.boosting import MAX_BINS, Boosting
 from trendmill.operators.scaling import Scaler
 from trendmill.runtime import checkpoint, small_table
-from trendmill.settings import FEATURES, SEED
+from trendmill.settings import FEATURES
 
 # Every level of every tree is a Spark job, so a task needs enough rows to be worth starting.
 _FEWEST_ROWS_PER_TASK = 20_000
@@ -21,22 +22,13 @@ _MOST_ROWS_PER_TASK = 1_000_000
 
 _SCALER_SCHEMA = "position int, feature string, mean double, scale double"
 
+Stage = TypeVar("Stage", GBTClassifier, GBTClassificationModel)
+
 
 class NoTrainingRowsError(ValueError):
     """There is nothing to learn from."""
 
 
-@dataclass(frozen=True)
-class Boosting:
-    """The settings of one fit of gradient-boosted trees with log loss."""
-
-    learning_rate: float = 0.1
-    max_depth: int = 3
-    n_estimators: int = 100
-    subsample: float = 1.0
-    seed: int = SEED
-
-
 @dataclass(frozen=True)
 class DirectionModel:
     """Fitted trees, with the scaling and the feature order that they expect."""
@@ -57,6 +49,18 @@ class DirectionModel:
             shares = [1 / len(shares)] * len(shares)
         return dict(zip(self.scaler.features, shares, strict=True))
 
+    def first_trees(self, count: int) -> "DirectionModel":
+        """For scoring: the model as it stood after ``count`` trees, which saves fitting it.
+
+        The constructor for this is public in MLlib but has no Python counterpart.
+        """
+        fitted = self.trees._java_obj
+        if count >= fitted.getNumTrees():
+            return self
+        build = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+        shorter = build(fitted.uid(), fitted.trees()[:count], fitted.treeWeights()[:count])
+        return DirectionModel(self.scaler, _with_private_columns(GBTClassificationModel(shorter)))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model below ``path``, in place of one saved there before."""
         self.trees.write().overwrite().save(f"{path}/trees")
@@ -112,11 +116,9 @@ class TrainingSet:
             subsamplingRate=settings.subsample,
             seed=settings.seed,
             maxBins=MAX_BINS,
-            featuresCol="_vector",
         )
-        learner.setRawPredictionCol("_margins").setProbabilityCol("_chances")
-        learner.setPredictionCol("_class")
-        return DirectionModel(scaler, learner.fit(slicer.transform(self._points)))
+        trees = _with_private_columns(learner).fit(slicer.transform(self._points))
+        return DirectionModel(scaler, trees)
 
     def _task_count(self, spark: SparkSession) -> int:
         worthwhile = math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK)
@@ -129,3 +131,9 @@ def fit_classifier(
 ) -> DirectionModel:
     """Learn the scaling and ``target`` from ``rows``, which are read three times."""
     return TrainingSet(rows, features).fit(settings)
+
+
+def _with_private_columns(stage: Stage) -> Stage:
+    """Keep MLlib's own columns clear of ``probability`` and ``prediction``."""
+    stage.setFeaturesCol("_vector").setRawPredictionCol("_margins")
+    return stage.setProbabilityCol("_chances").setPredictionCol("_class")

@@ -122,17 +122,9 @@ def forecast_rows(
 
 def dropped_bars(bars: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The bars that :func:`same_day_rows` leaves out, each with the reason and what it lacks."""
-    rows = with_features(bars, window_features(features)).withColumns(
-        {
-            "bar_no": F.row_number().over(DAILY.window).cast("bigint"),
-            "closes_so_far": DAILY.running(F.count, "close"),
-        }
-    )
-
-    def is_missing(name: str) -> Column:
-        return F.col("closes_so_far") == 0 if name in MACD_COLUMNS else F.isnull(name)
-
-    names = F.array(*[F.when(is_missing(name), name) for name in sorted(["open", *features])])
+    bar_no = F.row_number().over(DAILY.window).cast("bigint")
+    rows = with_features(bars.withColumn("bar_no", bar_no), features)
+    names = F.array(*[F.when(F.isnull(name), name) for name in sorted(["open", *features])])
     reason = (
         F.when(F.col("is_newest"), "newest")
         .when(F.col("bar_no") < WARM_UP_BARS, "warm_up")

@@ -6,10 +6,10 @@ formed: the classes are counted per distinct probability, and running sums do th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendmill.functions.numeric import double_array
+from trendmill.functions.numeric import double_array, flag
 from trendmill.functions.series import Series
 from trendmill.operators.slices import SLICE, across_slices, with_slices
 from trendmill.runtime import checkpoint
@@ -44,12 +44,13 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], error: float = 0.002)
         F.count("*").alias("n_rows"),
         F.percentile_approx("probability", levels, 5 * points).alias("quantiles"),
     )
-    stand_ins = classes.select(*by, "target", F.explode("quantiles").alias("probability"))
-    sizes = classes.groupBy(*by).agg(
-        F.sum(F.col("n_rows") * F.col("target")).alias("up_rows"),
-        F.sum(F.col("n_rows") * (1 - F.col("target"))).alias("down_rows"),
-    )
-    return sizes.join(small_group_auc(stand_ins, by).select(*by, "roc_auc"), list(by))
+    sizes = {
+        name: F.sum(F.col("n_rows") * flag(F.col("target") == label)).over(Window.partitionBy(*by))
+        for label, name in ((1, "up_rows"), (0, "down_rows"))
+    }
+    stand_ins = classes.withColumns(sizes).withColumn("probability", F.explode("quantiles"))
+    merged = _merge_runs(_tally(stand_ins, [*by, *sizes]), Series((*by, *sizes), "probability"))
+    return merged.select(*by, *sizes, _share_of_wins())
 
 
 def roc_points(
@@ -125,9 +126,9 @@ def _merge_runs(runs: DataFrame, ascending: Series) -> DataFrame:
 
 
 def _as_auc(merged: DataFrame, by: Sequence[str]) -> DataFrame:
-    return merged.select(
-        *by,
-        F.col("ups").alias("up_rows"),
-        F.col("downs").alias("down_rows"),
-        F.try_divide("wins", F.col("ups").cast("double") * F.col("downs")).alias("roc_auc"),
-    )
+    sizes = [F.col("ups").alias("up_rows"), F.col("downs").alias("down_rows")]
+    return merged.select(*by, *sizes, _share_of_wins())
+
+
+def _share_of_wins() -> Column:
+    return F.try_divide("wins", F.col("ups").cast("double") * F.col("downs")).alias("roc_auc")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendmill.functions.numeric import clamp
+
 # Quantile sketches are off by at most one part in this many of the rows.
 _SKETCH_ACCURACY = 4_000
 
@@ -23,9 +25,8 @@ def label_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """:func:`feature_moments` and the ``correlation`` with ``target``, null if either is constant."""
     spread = F.sqrt(_variance("value")) * F.sqrt(_variance("target"))
     pearson = F.try_divide(F.covar_pop("value", "target"), spread)
-    bounded = F.when(pearson > 1, 1.0).when(pearson < -1, -1.0).otherwise(pearson)
     by_feature = feature_values(rows, features, ["target"]).groupBy("feature")
-    return by_feature.agg(*_moments(), bounded.alias("correlation"))
+    return by_feature.agg(*_moments(), clamp(pearson, -1, 1).alias("correlation"))
 
 
 def approximate_percentiles(

@@ -1,13 +1,17 @@
 """Labels and technical indicators on daily bars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendmill.functions import indicators
-from trendmill.operators.features import drop_newest, with_labels
+from trendmill.functions.labels import up_move
+from trendmill.operators.features import drop_newest, with_features, with_labels
 from trendmill.operators.indicators import with_indicators, with_price_changes
 from trendmill.operators.metrics import class_counts, label_entropy
 from trendmill.operators.smoothing import with_exponential_averages, with_macd
+from trendmill.settings import FEATURES
 from trendmill.sources.tables import read_daily_bars
 
 
@@ -24,6 +28,18 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("overall_up_pct", overall.scalar())
 
 
+def label_threshold_sweep(
+    spark: SparkSession, data_dir: str, basis_points: Sequence[int] = (0, 10, 25, 50, 100)
+) -> DataFrame:
+    """Show each year's class balance under several up-move thresholds, to choose among them."""
+    rows = drop_newest(with_price_changes(with_labels(read_daily_bars(spark, data_dir))))
+    trials = rows.select(
+        "ret", F.year("date").alias("year"), F.explode(F.lit(list(basis_points))).alias("basis_points")
+    )
+    labelled = trials.withColumn("target", up_move(F.col("ret"), F.col("basis_points") / 10_000))
+    return class_counts(labelled, ["basis_points", "year"])
+
+
 def partition_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how mixed the labels are for each symbol and year."""
     rows = drop_newest(with_labels(read_daily_bars(spark, data_dir)))
@@ -71,5 +87,11 @@ def price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("symbol", "date", "low20", "high20", "price_pos")
 
 
+def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every daily bar, warm-up and incomplete ones too, its return and all 19 features."""
+    rows = with_features(read_daily_bars(spark, data_dir))
+    return rows.select("symbol", "date", "close", "ret", "vol_ma", *FEATURES)
+
+
 def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_daily_bars(spark, data_dir).select("symbol", "date", "close")

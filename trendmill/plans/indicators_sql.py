@@ -1,6 +1,15 @@
 """What the daily label and indicator jobs return, in DuckDB's SQL."""
 
-from trendmill.plans.shared_sql import DAILY_BARS, RETURNS, SMOOTHED, WINDOWED, entropy, statement
+from trendmill.plans.shared_sql import (
+    DAILY_BARS,
+    FEATURE_LIST,
+    FEATURE_ROWS,
+    RETURNS,
+    SMOOTHED,
+    WINDOWED,
+    entropy,
+    statement,
+)
 
 
 def _per_bar(columns: str, condition: str = "true") -> str:
@@ -10,10 +19,7 @@ def _per_bar(columns: str, condition: str = "true") -> str:
 
 DIRECTION_LABELS = _per_bar("close, ret, target, next_target", "NOT is_newest")
 RELATIVE_STRENGTH = _per_bar("delta, gain, loss, rsi")
-BOLLINGER_BANDS = _per_bar(
-    "close_std, ma20 AS bb_middle,"
-    " ma20 + 2 * close_std AS bb_upper, ma20 - 2 * close_std AS bb_lower"
-)
+BOLLINGER_BANDS = _per_bar("close_std, ma20 AS bb_middle, bb_upper, bb_lower")
 BOLLINGER_POSITION = _per_bar("bb_pct_b, bb_width, bb_distance")
 PRICE_RATIOS = _per_bar("hl_ratio, hc_ratio, co_ratio")
 PRICE_POSITION = _per_bar("low20, high20, price_pos")
@@ -30,6 +36,23 @@ MACD_LINES = statement(
     "SELECT symbol, t AS date, macd_line, macd_signal, macd_hist FROM smoothed",
 )
 
+ALL_INDICATORS = statement(
+    DAILY_BARS,
+    FEATURE_ROWS,
+    f"SELECT symbol, t AS date, close, ret, vol_ma, {FEATURE_LIST} FROM featured",
+)
+
+BALANCE_BY_THRESHOLD = statement(
+    DAILY_BARS,
+    RETURNS,
+    """
+SELECT basis_points, year(t)::INTEGER AS year, count(*) AS n_rows,
+    count(*) FILTER (ret > basis_points / 10000) AS up_rows, n_rows - up_rows AS down_rows,
+    100 * up_rows / n_rows AS up_pct, 100 * down_rows / n_rows AS down_pct
+FROM (SELECT *, unnest([0, 10, 25, 50, 100]) AS basis_points FROM returns WHERE NOT is_newest)
+GROUP BY basis_points, year(t)""",
+)
+
 CLASS_BALANCE = statement(
     DAILY_BARS,
     RETURNS,

@@ -44,6 +44,20 @@ def intraday_momentum_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def intraday_relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute each one-second bar's change, gain and loss, and the RSI over 14 bars."""
+    bars = read_intraday_bars(spark, data_dir)
+    rows = with_long_series_indicators(bars, indicators.relative_strength)
+    return rows.select("symbol", "ts", "delta", "gain", "loss", "rsi")
+
+
+def intraday_bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the bands two deviations around the mean close of the last 20 one-second bars."""
+    bars = read_intraday_bars(spark, data_dir)
+    rows = with_long_series_indicators(bars, indicators.bollinger)
+    return rows.select("symbol", "ts", "close_std", "bb_middle", "bb_upper", "bb_lower")
+
+
 def intraday_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the MACD lines over the whole history of every one-second series."""
     blocks = Blocks(read_intraday_bars(spark, data_dir).select("symbol", "ts", "close"))

@@ -18,6 +18,8 @@ MOVING_AVERAGES = _per_bar("close, ma5, ma10, ma20, ma50")
 VOLUME_FEATURES = _per_bar("volume, vol_ma, vol_ratio, vol_change")
 VOLATILITY = _per_bar("ret, volatility, atr")
 MOMENTUM_LAGS = _per_bar("ret, lag1, lag2, lag3, lag5, mom5, mom10, mom20")
+RELATIVE_STRENGTH = _per_bar("delta, gain, loss, rsi")
+BOLLINGER_BANDS = _per_bar("close_std, ma20 AS bb_middle, bb_upper, bb_lower")
 
 MACD_LINES = statement(
     INTRADAY_BARS,

@@ -98,6 +98,8 @@ windowed AS (
         (close - low20) / nullif(high20 - low20, 0) AS price_pos,
         CASE WHEN {rolling("min", "close", 20)} = {rolling("max", "close", 20)} THEN 0
              ELSE {rolling("stddev_samp", "close", 20)} END AS close_std,
+        ma20 + 2 * close_std AS bb_upper,
+        ma20 - 2 * close_std AS bb_lower,
         (close - ma20 + 2 * close_std) / nullif(4 * close_std, 0) AS bb_pct_b,
         4 * close_std / nullif(ma20, 0) AS bb_width,
         (close - ma20) / nullif(ma20, 0) AS bb_distance

@@ -50,6 +50,5 @@ def stream_next_day_calls(
     settings: Boosting = Boosting(),
 ) -> DataFrame:
     """Refresh a symbol's next-day call with a saved model whenever one of its bars changes."""
-    feed = CallFeed(spark, output_dir)
-    feed.prepare(read_daily_bars(spark, data_dir), settings)
+    feed = CallFeed(spark, read_daily_bars(spark, data_dir), output_dir, settings)
     return feed.backfill(data_dir)

@@ -46,10 +46,9 @@ EXTRA_FEATURES = (
 )
 CANDIDATE_FEATURES = FEATURES + EXTRA_FEATURES
 
-# Share of the dates that train, number of walk-forward folds, and the seed of every fit.
+# The share of the dates that train, and the number of walk-forward folds.
 TRAIN_SHARE = 0.8
 N_FOLDS = 5
-SEED = 42
 
 # The boosting settings that tuning tries, in every combination.
 GRID = {

@@ -33,6 +33,9 @@ class Feed(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it now stands."""
 
+    def prepare(self) -> None:
+        """Set up what must be stored before the first batch. Runs at every start."""
+
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The stream of rows to apply."""
         return reader.schema(SCHEMAS[self.input_table]).parquet(inbox)
@@ -45,6 +48,7 @@ class Feed(ABC):
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Watch the inbox at an interval such as "1 minute" or, without one, until it is drained."""
+        self.prepare()
         reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -69,9 +69,9 @@ class ScoreFeed(Feed):
 
     input_table = "model_scores"
 
-    def __init__(self, spark: SparkSession, bars: DataFrame, store_dir: str | None = None):
+    def __init__(self, spark: SparkSession, history: DataFrame, store_dir: str | None = None):
         super().__init__(spark, store_dir)
-        self._bars = bars
+        self._history = history
         self.scores = KeyedTable(
             spark,
             self.store.path("scores"),
@@ -89,7 +89,7 @@ class ScoreFeed(Feed):
 
     @cached_property
     def _outcomes(self) -> DataFrame:
-        return materialize(outcomes(self._bars).select("symbol", "date", "target"))
+        return materialize(outcomes(self._history).select("symbol", "date", "target"))
 
     def apply(self, batch: DataFrame) -> None:
         self.scores.upsert(attach_outcomes(current_scores(batch), self._outcomes))
@@ -101,12 +101,22 @@ class ScoreFeed(Feed):
 
 
 class CallFeed(Feed):
-    """Keeps every symbol's next-day call current with a saved model. Call :meth:`prepare` first."""
+    """Keeps every symbol's next-day call current with a model of the daily history.
+
+    The first start fits and saves that model. Later starts load it and do not read the history.
+    """
 
     input_table = "bar_updates"
 
-    def __init__(self, spark: SparkSession, store_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        history: DataFrame,
+        store_dir: str | None = None,
+        settings: Boosting = Boosting(),
+    ):
         super().__init__(spark, store_dir)
+        self._history, self._settings = history, settings
         self.bars = BarStore(spark, self.store.path("bars"))
         self.calls = KeyedTable(
             spark,
@@ -118,23 +128,20 @@ class CallFeed(Feed):
 
     @cached_property
     def model(self) -> DirectionModel:
-        """The model that :meth:`prepare` saved."""
+        """The saved model."""
         return DirectionModel.load(self.spark, self.store.path("model"))
 
-    def prepare(self, history: DataFrame, settings: Boosting = Boosting()) -> None:
-        """Store the history, save a model of it and make the first calls, unless that was done."""
+    def prepare(self) -> None:
+        # The calls are written last, so they mark a preparation that ran to its end.
         if self.calls.exists():
             return
-        self.bars.load_history(history)
+        self.bars.load_history(self._history)
         rows = materialize(forecast_rows(self.bars.bars()))
-        labelled = rows.where(F.isnotnull("target"))
-        fit_classifier(labelled, settings=settings).save(self.spark, self.store.path("model"))
+        model = fit_classifier(rows.where(F.isnotnull("target")), settings=self._settings)
+        model.save(self.spark, self.store.path("model"))
         self.calls.replace(self._call(rows))
 
     def apply(self, batch: DataFrame) -> None:
-        model_is_saved = self.calls.exists()
-        if not model_is_saved:
-            raise RuntimeError("Prepare the feed with the bar history before starting it.")
         self.bars.merge(batch)
         symbols = KeySet(batch, ["symbol"])
         calls = self._call(forecast_rows(self.bars.bars(symbols)))
