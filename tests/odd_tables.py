@@ -128,7 +128,7 @@ def _scores(random, closes):
 
 def _files(random):
     corrupt = [
-        "﻿",
+        "\ufeff",
         ' volume ,"CLOSE",Note,Low,High,Open,date,Close',
         '12.0, "5.5" ,"a, ""b""",1e0,+6.,.5,2020-01-02 16:00,junk',
         "1,N/A,,null,NaN,,2020-01-03,",

@@ -1,10 +1,10 @@
 """Building small tables and comparing results."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from trendmill.runtime import small_table
@@ -39,6 +39,16 @@ def column(rows, name, order="date"):
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
 
 
+@contextmanager
+def session_setting(spark, name, value):
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def run_sql(data_dir, statement):
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -48,8 +58,6 @@ def run_sql(data_dir, statement):
 
 
 def as_pandas(rows):
-    if isinstance(rows, pd.DataFrame):
-        return rows
     return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pandas()
 
 
