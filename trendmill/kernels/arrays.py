@@ -25,15 +25,15 @@ def with_vectors(table: pa.Table, vectors: Mapping[str, np.ndarray]) -> pa.Table
 
 
 def scan_series(
-    batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]], advance: Callable, names: Sequence[str]
+    batches: Iterator[tuple[pa.Array, ...]], advance: Callable, names: Sequence[str]
 ) -> Iterator[pa.Array]:
     """Run a recursion along the series of a sorted partition, one Arrow batch at a time.
 
-    A batch holds the values, their row numbers within the series, and the state to start from on
-    each row 1. ``advance(values, state)`` returns one row of results per name, and the next state.
+    A batch holds the values, their row numbers within the series, and any columns of a state to
+    start from. ``advance(values, state)`` returns one row of results per name, and the next state.
     """
-    state, last_row = None, 0
-    for value_column, row_column, entry_states in batches:
+    state, last_row = (), 0
+    for value_column, row_column, *entry_state in batches:
         values = value_column.to_numpy(zero_copy_only=False)
         row_numbers = row_column.to_numpy()
         starts = row_numbers == 1
@@ -42,7 +42,7 @@ def scan_series(
         results = np.empty((len(names), len(values)))
         for first, end in pairwise(sorted({0, *np.flatnonzero(starts), len(values)})):
             if starts[first]:
-                state = entry_states[first].as_py()
+                state = [column[first].as_py() for column in entry_state if column[first].is_valid]
             results[:, first:end], state = advance(values[first:end], state)
             last_row = row_numbers[end - 1]
         yield pa.StructArray.from_arrays([_column(result) for result in results], list(names))

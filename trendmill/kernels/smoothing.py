@@ -66,7 +66,7 @@ def macd_averages(prices: np.ndarray, spans: MacdSpans, state: MacdState) -> np.
 
 
 def advance_average(
-    values: np.ndarray, state: tuple[float, int] | None, span: int
+    values: np.ndarray, state: Sequence[float], span: int
 ) -> tuple[np.ndarray, tuple[float, int]]:
     """One row of averages over a stretch, and the level and idle rows to resume from."""
     level, idle = state or (np.nan, 0)
@@ -75,10 +75,10 @@ def advance_average(
 
 
 def advance_macd(
-    prices: np.ndarray, state: Sequence[float] | None, spans: MacdSpans
+    prices: np.ndarray, state: Sequence[float], spans: MacdSpans
 ) -> tuple[np.ndarray, MacdState]:
     """The MACD line and its signal line over a stretch, and the state to resume from."""
-    start = MacdState(*state or ())
+    start = MacdState(*state)
     fast, slow, signal = macd_averages(prices, spans, start)
     end = MacdState(fast[-1], slow[-1], signal[-1], _idle_after(prices, start.idle))
     return np.stack([fast - slow, signal]), end

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,6 +32,7 @@ _EFFECT_FIELDS = (
     "leading_gap bigint, trailing_gap bigint, first_price double,"
     " fresh_end array<double>, memory array<array<double>>"
 )
+_ENTRY_FIELD = "_entry struct<fast double, slow double, signal double, idle bigint>"
 
 
 def with_exponential_averages(
@@ -50,12 +51,12 @@ def with_macd(
     bars: DataFrame,
     spans: MacdSpans = MacdSpans(),
     series: Series = DAILY,
-    entry_state: Column | None = None,
+    entry_state: Sequence[str] = (),
 ) -> DataFrame:
     """Add the MACD line, its signal line and their gap, on series that fit one task.
 
     The feature set holds that gap under two names, ``macd_hist`` and ``macd_diff``. A series that
-    continues an earlier one has the fields of a :class:`MacdState` in ``entry_state``.
+    continues an earlier one has its :class:`MacdState` in the columns ``entry_state``.
     """
     advance = partial(advance_macd, spans=spans)
     rows = _scan(bars, series, "close", advance, ["macd_line", "macd_signal"], entry_state)
@@ -74,7 +75,8 @@ def with_blockwise_macd(
     # A hash join leaves the rows partitioned and sorted as they are.
     states = _entry_states(blocks, spans).hint("shuffle_hash")
     seeded = rows.join(states, list(blocks.series.keys), "left")
-    return with_macd(seeded, spans, blocks.series, F.col("_entry")).drop("_entry")
+    entry_state = [f"_entry.{field}" for field in MacdState._fields]
+    return with_macd(seeded, spans, blocks.series, entry_state).drop("_entry")
 
 
 def _scan(
@@ -83,22 +85,22 @@ def _scan(
     column: str,
     advance: Callable,
     names: Sequence[str],
-    entry_state: Column | None = None,
+    entry_state: Sequence[str] = (),
 ) -> DataFrame:
     """Add the named results of a recursion along each series; see :func:`scan_series`."""
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
-    def recursion(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def recursion(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         return scan_series(batches, advance, names)
 
-    state = F.when(F.col("_row") == 1, entry_state).cast("array<double>")
     # A result depends on the rows before it, so the optimizer must not move a filter ahead of it.
-    results = recursion.asNondeterministic()(F.col(column).cast("double"), "_row", state)
+    results = recursion.asNondeterministic()(F.col(column).cast("double"), "_row", *entry_state)
     return (
         rows.withColumn("_row", F.row_number().over(series.window))
         .sortWithinPartitions(*series.row_key)
         .withColumn("_results", results)
-        .select(*rows.columns, "_results.*")
+        .select("*", "_results.*")
+        .drop("_row", "_results")
     )
 
 
@@ -108,7 +110,7 @@ def _entry_states(blocks: Blocks, spans: MacdSpans) -> DataFrame:
     earlier = blocks.preceding_rows().select(*keys, order, "close")
     key_fields = earlier.select(*keys).schema.fields
     effect_schema = StructType(key_fields + StructType.fromDDL(_EFFECT_FIELDS).fields)
-    state_schema = StructType(key_fields + StructType.fromDDL("_entry array<double>").fields)
+    state_schema = StructType(key_fields + StructType.fromDDL(_ENTRY_FIELD).fields)
     effect_layout, state_layout = to_arrow_schema(effect_schema), to_arrow_schema(state_schema)
 
     def summarise(block: pa.Table) -> pa.Table:
@@ -121,7 +123,7 @@ def _entry_states(blocks: Blocks, spans: MacdSpans) -> DataFrame:
         for row in effects.sort_by(BLOCK).to_pylist():
             effect = BlockEffect(*(row[field] for field in BlockEffect._fields))
             state = state_after(state, effect, spans)
-            entries.append(row | {"_entry": list(state)})
+            entries.append(row | {"_entry": state._asdict()})
         return pa.Table.from_pylist(entries, state_layout)
 
     summaries = earlier.groupBy(*keys).applyInArrow(summarise, effect_schema)
