@@ -90,10 +90,11 @@ def test_feature_cuts(spark, folder):
 def test_a_cut_hidden_inside_one_bin_is_found(spark):
     random = np.random.default_rng(8)
     noise = random.normal(size=2000)
+    magnitudes = 10.0 ** random.integers(-200, 200, 2000)
     rows = pd.DataFrame(
         {
             "packed": 1000 + noise * 1e-3,
-            "signed": np.where(abs(noise) < 0.3, 0.0, noise * 10.0 ** random.integers(-200, 200, 2000)),
+            "signed": np.where(abs(noise) < 0.3, 0.0, noise * magnitudes),
             "constant": -4.0,
             "target": (noise > 0.4).astype("int32"),
         }

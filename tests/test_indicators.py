@@ -129,7 +129,9 @@ def test_every_bar_is_either_a_feature_row_or_explained(spark):
 def test_later_bars_never_change_earlier_features(spark):
     closes = random_walk(120)
     before, after = (
-        forecast_rows(bars_of(spark, series)).where(f"date < '{day(100)}'").select("date", *FEATURES)
+        forecast_rows(bars_of(spark, series))
+        .where(f"date < '{day(100)}'")
+        .select("date", *FEATURES)
         for series in (closes[:100], closes)
     )
     assert_same_rows(before, after, tolerance=0)

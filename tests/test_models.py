@@ -121,7 +121,8 @@ def test_folds_with_one_class_are_left_out_of_the_mean(split):
 def test_the_default_grid_varies_its_last_setting_fastest():
     candidates = expand_grid()
     assert len(set(candidates)) == 36
-    assert candidates[:3] == [(0.01, 3, 100, 0.8, 42), (0.01, 3, 100, 1.0, 42), (0.01, 3, 200, 0.8, 42)]
+    first_three = [(0.01, 3, 100, 0.8, 42), (0.01, 3, 100, 1.0, 42), (0.01, 3, 200, 0.8, 42)]
+    assert candidates[:3] == first_three
     assert candidates[-1] == (0.1, 7, 200, 1.0, 42)
 
 
@@ -140,7 +141,8 @@ def test_ranking_breaks_ties_by_name_and_keeps_the_shortest_sufficient_list():
 
 def test_elimination_drops_the_useless_features_first(split):
     elimination = eliminate(split.train, NAMES, split.train_period.folds(2), 1, FEW_TREES)
-    assert [subset.features for subset in elimination.subsets[2:]] == [["signal", "weak"], ["signal"]]
+    smallest = [subset.features for subset in elimination.subsets[2:]]
+    assert smallest == [["signal", "weak"], ["signal"]]
     assert {"signal", "weak"} <= set(elimination.best.features)
 
 

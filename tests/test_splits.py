@@ -41,7 +41,8 @@ def test_the_cut_counts_dates_and_not_rows(spark):
 
 
 def test_a_single_date_is_all_test(spark):
-    split = TimeSplit(small_table(spark, [("A", day(0), 1)], "symbol string, date date, target int"))
+    rows = small_table(spark, [("A", day(0), 1)], "symbol string, date date, target int")
+    split = TimeSplit(rows)
     assert split.train.isEmpty()
     assert [row.split for row in split.summary().collect()] == ["test"]
 

@@ -124,7 +124,8 @@ def test_the_feature_job_reports_its_row_counts(spark, odd_dir, tmp_path):
     rows = feature_matrix(spark, odd_dir, str(tmp_path))
     counts = spark.read.parquet(str(tmp_path / "row_counts")).first()
     [expected] = run_sql(
-        odd_dir, "SELECT count(DISTINCT (symbol, date)) bars, count(DISTINCT symbol) n FROM daily_bars"
+        odd_dir,
+        "SELECT count(DISTINCT (symbol, date)) bars, count(DISTINCT symbol) n FROM daily_bars",
     ).to_pylist()
     assert (counts.bars, counts.feature_rows) == (expected["bars"], rows.count())
     assert counts.up_rows + counts.down_rows == counts.labelled_rows == counts.bars - expected["n"]

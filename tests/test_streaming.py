@@ -40,7 +40,7 @@ def crash_after_the_first_write(monkeypatch, feed, inbox):
 
 
 @pytest.mark.parametrize("kind", FINAL_TABLES, ids=lambda kind: kind.__name__)
-def test_shuffled_deliveries_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkeypatch, kind):
+def test_shuffling_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkeypatch, kind):
     def restarted():
         history = [read_daily_bars(spark, odd_dir)] if kind is ScoreFeed else []
         return kind(spark, *history, str(tmp_path / "store"))

@@ -37,7 +37,8 @@ def downloads(tmp_path_factory):
 @pytest.fixture(scope="module")
 def study(spark, downloads, tmp_path_factory):
     output = tmp_path_factory.mktemp("study")
-    [summary] = run_study(spark, downloads, str(output), True, StudyDesign(grid=SMALL_GRID)).collect()
+    design = StudyDesign(grid=SMALL_GRID)
+    [summary] = run_study(spark, downloads, str(output), True, design).collect()
     return summary, output
 
 
@@ -46,7 +47,8 @@ def test_the_summary_agrees_with_the_stored_tables(study):
     assert {path.name for path in output.iterdir()} == TABLES | BACKTEST_TABLES
     assert summary[:6] == (1200, 3, day(49), day(448), 960, 240)
     predictions = pd.read_parquet(output / "predictions")
-    assert summary.roc_auc == pytest.approx(pairwise_auc(predictions.target, predictions.probability))
+    auc = pairwise_auc(predictions.target, predictions.probability)
+    assert summary.roc_auc == pytest.approx(auc)
     assert summary.tn + summary.fp + summary.fn + summary.tp == 240
     assert summary.tp + summary.fn == summary.test_ups == predictions.target.sum()
     assert summary.cv_auc == pd.read_parquet(output / "fold_scores").mean_auc.max()
@@ -73,7 +75,8 @@ def test_the_test_period_affects_neither_tuning_nor_the_model(spark, study, tmp_
 def test_a_forecast_study_calls_from_the_newest_bar(spark, downloads, tmp_path):
     design = StudyDesign(horizon=1, features=("rsi", "co_ratio"), grid=SMALL_GRID, n_folds=2)
     summary = run_study(spark, downloads, str(tmp_path), False, design).first()
-    assert (summary.horizon, summary.n_rows, set(summary.top_features)) == (1, 1200, {"rsi", "co_ratio"})
+    assert (summary.horizon, summary.n_rows) == (1, 1200)
+    assert set(summary.top_features) == {"rsi", "co_ratio"}
     assert list(pd.read_parquet(tmp_path / "latest_calls").date) == [day(449)] * 3
 
 
@@ -86,7 +89,8 @@ def command(spark, monkeypatch):
 def test_the_score_command_reproduces_the_study(command, study, downloads, tmp_path):
     _, output = study
     command("score", output / "model", downloads, tmp_path)
-    scores, predictions = pd.read_parquet(tmp_path / "scores"), pd.read_parquet(output / "predictions")
+    scores = pd.read_parquet(tmp_path / "scores")
+    predictions = pd.read_parquet(output / "predictions")
     assert len(predictions.merge(scores, on=["symbol", "date", "probability"])) == 240
 
 

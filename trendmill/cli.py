@@ -128,7 +128,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     design = study.StudyDesign(options.threshold, options.horizon, n_folds=options.folds)
-    summary = study.run_study(spark, options.input_dir, options.output_dir, options.backtest, design)
+    summary = study.run_study(
+        spark, options.input_dir, options.output_dir, options.backtest, design
+    )
     summary.show(truncate=False, vertical=True)
 
 

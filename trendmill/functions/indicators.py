@@ -1,7 +1,7 @@
 """Technical indicators that look back a fixed number of bars.
 
 Each takes a :class:`Lookback` and returns named columns. Add them to bars with
-``trendmill.operators.indicators``, which also supplies ``ret``, ``gain``, ``loss`` and ``bar_range``.
+``trendmill.operators.indicators``, which supplies ``ret``, ``gain``, ``loss`` and ``bar_range``.
 The recursive indicators, which look back without limit, are in ``trendmill.operators.smoothing``.
 """
 

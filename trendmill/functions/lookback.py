@@ -14,8 +14,8 @@ class Lookback:
     """Hands out trailing values as columns, and then adds the windows behind them to a table.
 
     Spark evaluates a window expression once for every place in which it appears. Here each distinct
-    one gets a helper column, so formulas can use their inputs freely. Windows count rows, end at the
-    current row, and are null unless all their values are present.
+    one gets a helper column, so formulas can use their inputs freely. Windows count rows, end at
+    the current row, and are null unless all their values are present.
     """
 
     def __init__(self) -> None:

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_BINS = 32
+_ROWS_IN_CACHE = 1024
 
 
 class Boosting(NamedTuple):
@@ -26,7 +27,7 @@ class Boosting(NamedTuple):
 def staged_probabilities(
     features: np.ndarray, labels: np.ndarray, settings: Boosting
 ) -> Iterator[np.ndarray]:
-    """Learn from the first ``len(labels)`` rows. After each tree, yield the others' chances of 1."""
+    """Learn from the first ``len(labels)`` rows; after each tree, yield the others' chances."""
     n_train = len(labels)
     cells = _histogram_cells(features, n_train)
     random = np.random.default_rng(settings.seed)
@@ -56,50 +57,47 @@ def _tree_predictions(
     cells: np.ndarray, sample: np.ndarray, response: np.ndarray, max_depth: int
 ) -> np.ndarray:
     """Grow one regression tree on the sampled rows, a level at a time, and predict every row."""
-    row_start = np.arange(len(cells)) * cells.shape[1]
+    row_start = np.arange(0, cells.size, cells.shape[1])
     node = np.zeros(len(cells), np.intp)
-    totals = _left_totals(cells.take(sample, axis=0), response, node[sample], 1)
+    totals = _left_totals(cells, sample, response, node[: len(sample)], 1)
     for depth in range(1, max_depth + 1):
         cut, right_is_smaller = _best_cuts(totals)
-        node = 2 * node + (cells.take(row_start + (cut // MAX_BINS)[node]) > cut[node])
+        node = 2 * node + (cells.take(row_start + (cut // MAX_BINS).take(node)) > cut.take(node))
+        child = node.take(sample)
         if depth == max_depth:
             break
         # Only the smaller child of each node is counted; its sibling is what remains.
-        smaller = 2 * np.arange(len(cut)) + right_is_smaller
-        child = node[sample]
-        chosen = np.flatnonzero(child == smaller[child >> 1])
-        counted = _left_totals(
-            cells.take(sample[chosen], axis=0), response[chosen], child[chosen] >> 1, len(cut)
-        )
-        remaining = totals - counted
-        totals = np.empty((2, 2 * len(cut), totals.shape[2]))
-        totals[:, smaller], totals[:, smaller ^ 1] = counted, remaining
-    leaf = node[sample]
-    sizes = np.bincount(leaf, minlength=2**max_depth)
-    return (np.bincount(leaf, response, len(sizes)) / np.maximum(sizes, 1))[node]
+        smaller, parent = 2 * np.arange(len(cut)) + right_is_smaller, child >> 1
+        chosen = np.flatnonzero(child == smaller.take(parent))
+        counted = _left_totals(cells, sample[chosen], response[chosen], parent[chosen], len(cut))
+        totals = (totals - counted).repeat(2, axis=0)
+        totals[smaller] = counted
+    sizes = np.bincount(child, minlength=2**max_depth)
+    return (np.bincount(child, response, len(sizes)) / np.maximum(sizes, 1)).take(node)
 
 
 def _left_totals(
-    cells: np.ndarray, response: np.ndarray, node: np.ndarray, n_nodes: int
+    cells: np.ndarray, rows: np.ndarray, response: np.ndarray, node: np.ndarray, n_nodes: int
 ) -> np.ndarray:
-    """For each node and cell, the number and response sum of the rows at or below that bin."""
+    """For each node and cell, the number and response sum of the rows at or below that bin.
+
+    They are the real and imaginary part of one number, so that a single pass adds up both.
+    """
     n_features = cells.shape[1]
-    width = n_features * MAX_BINS
-    slot = (cells + (node * width)[:, None]).ravel()
-    counts = np.bincount(slot, minlength=n_nodes * width)
-    sums = np.bincount(slot, response.repeat(n_features), n_nodes * width)
-    return np.stack([counts, sums]).reshape(-1, MAX_BINS).cumsum(axis=1).reshape(2, n_nodes, width)
+    totals = np.zeros(n_nodes * n_features * MAX_BINS, complex)
+    for start in range(0, len(rows), _ROWS_IN_CACHE):
+        part = slice(start, start + _ROWS_IN_CACHE)
+        slots = cells.take(rows[part], axis=0) + node[part, None] * (n_features * MAX_BINS)
+        np.add.at(totals, slots.ravel(), (1 + 1j * response[part]).repeat(n_features))
+    return totals.reshape(-1, MAX_BINS).cumsum(axis=1).reshape(n_nodes, -1)
 
 
 def _best_cuts(totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each node's cut with the greatest drop in variance, and whether fewer rows go right."""
-    left_rows, left_sum = totals
     keep_together = MAX_BINS - 1
-    rows, response_sum = totals[:, :, keep_together, None]
-    balance = left_rows * (rows - left_rows)
-    excess = left_sum - left_rows * (response_sum / np.maximum(rows, 1))
-    gain = excess * excess / np.maximum(balance, 1)
-    nodes = np.arange(len(gain))
-    cut = gain.argmax(axis=1)
+    left_rows, whole = totals.real, totals[:, keep_together, None]
+    excess = totals.imag - left_rows * (whole.imag / np.maximum(whole.real, 1))
+    gain = excess * excess / np.maximum(left_rows * (whole.real - left_rows), 1)
+    nodes, cut = np.arange(len(gain)), gain.argmax(axis=1)
     cut[gain[nodes, cut] < 1e-12] = keep_together
-    return cut, 2 * left_rows[nodes, cut] > rows[:, 0]
+    return cut, 2 * left_rows[nodes, cut] > whole.real[:, 0]

@@ -6,6 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
+# After waiting this many spans, an average's weight is too small for a double.
+_SPANS_TO_FORGET = 400
+
 
 class MacdSpans(NamedTuple):
     """Spans of the two price averages and of the average of their difference."""
@@ -47,15 +50,10 @@ def exponential_average(
     Without a level the average starts at the first value. A missing value repeats the average and
     lowers the weight that it has against the next value.
     """
-    alpha = 2 / (span + 1)
-    present = np.flatnonzero(~np.isnan(values))
-    if len(present) and not np.isnan(level):
-        first = present[0]
-        weight = (1 - alpha) ** (idle + first + 1)
-        values = values.copy()
-        values[first] += (level - values[first]) * weight / (weight + alpha)
-    average = pd.Series(values).ewm(span=span, adjust=False).mean().to_numpy()
-    return np.where(np.isnan(average), level, average)
+    # Replaying the wait gives the very same digits as smoothing the series in one piece.
+    waiting = np.full(min(idle, _SPANS_TO_FORGET * span), np.nan)
+    resumed = pd.Series(np.concatenate([[level], waiting, values]))
+    return resumed.ewm(span=span, adjust=False).mean().to_numpy()[1 + len(waiting) :]
 
 
 def macd_averages(prices: np.ndarray, spans: MacdSpans, state: MacdState) -> np.ndarray:

@@ -19,7 +19,7 @@ BLOCK = "_block"
 
 @dataclass(frozen=True)
 class BlockSize:
-    """Aim for ``per_series`` blocks of ``smallest`` to ``largest`` bars, rounded up to whole days."""
+    """Aim for ``per_series`` blocks of ``smallest`` to ``largest`` bars each, in whole days."""
 
     smallest: int = 10_000
     largest: int = 250_000
@@ -54,7 +54,9 @@ class Blocks:
 
     def preceding_rows(self) -> DataFrame:
         """Under the number of each block but a series' first, the bars of the block before it."""
-        routed = self._bars.join(self._routes.dropna(subset="_successor"), self._day_key)
+        days = self._routes.dropna(subset="_successor")
+        # Spark moves a semi join down to the scan, so the other series are not even shuffled.
+        routed = self._bars.join(days, self._day_key, "left_semi").join(days, self._day_key)
         return self._tidy(routed.withColumn(BLOCK, F.col("_successor")))
 
     def apply(self, windows: Callable[[DataFrame, Series], DataFrame]) -> DataFrame:

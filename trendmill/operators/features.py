@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.functions import indicators
@@ -163,7 +163,7 @@ def _needs_macd(features: Sequence[str]) -> bool:
 
 
 def _indicators_for(features: Sequence[str]) -> IndicatorSet:
-    """Take in indicators until all window features are covered. Spark prunes the surplus columns."""
+    """Take in indicators until all window features are covered. Spark prunes the surplus."""
     wanted, missing = IndicatorSet(), set(window_features(features))
     for indicator in _FEATURE_SOURCES:
         if missing:

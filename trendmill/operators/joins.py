@@ -1,8 +1,9 @@
 """Joins with a side that is usually small but has no fixed bound, so its size is measured first."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendmill.runtime import checkpoint
@@ -39,13 +40,27 @@ class KeySet:
     def __init__(self, changes: DataFrame, columns: Sequence[str], limit: int = BROADCAST_ROWS):
         self.columns = list(columns)
         self.keys = checkpoint(changes.select(*columns).distinct())
-        ranges = [F.array(F.min(name), F.max(name)) for name in columns]
-        size, *self._ranges = self.keys.agg(F.count("*"), *ranges).first()
+        dated = {name for name, kind in self.keys.dtypes if kind == "date"}
+        # The calendar bounds a list of dates, and unlike a range it survives one stray old date.
+        extents = [
+            F.collect_set(name) if name in dated else F.array(F.min(name), F.max(name))
+            for name in columns
+        ]
+        size, *extents = self.keys.agg(F.count("*"), *extents).first()
         self._is_small = size <= limit
+        self._filters = [
+            _on_dates(name, extent) if name in dated else F.col(name).between(*extent)
+            for name, extent in zip(columns, extents, strict=True)
+        ]
 
     def pick(self, rows: DataFrame) -> DataFrame:
-        """The rows with one of these keys. The keys' ranges reach the scan and skip whole files."""
-        for name, (lowest, highest) in zip(self.columns, self._ranges, strict=True):
-            rows = rows.where(F.col(name).between(lowest, highest))
+        """The rows with one of these keys. Their dates and ranges reach the scan, to skip files."""
+        for condition in self._filters:
+            rows = rows.where(condition)
         keys = F.broadcast(self.keys) if self._is_small else self.keys
-        return rows.join(keys, self.columns, "left_semi").select(*rows.columns)
+        return rows.join(keys, self.columns, "left_semi")
+
+
+def _on_dates(column: str, dates: Sequence[date]) -> Column:
+    literals = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"`{column}` IN ({literals})") if dates else F.lit(False)

@@ -27,7 +27,7 @@ def exact_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def small_group_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """:func:`exact_auc` with fewer shuffles, for groups known to fit a task, like a symbol's days."""
+    """:func:`exact_auc` with fewer shuffles, for groups that fit a task, like a symbol's days."""
     return _as_auc(_merge_runs(_tally(scored, by), Series(tuple(by), "probability")), by)
 
 

@@ -30,7 +30,7 @@ def outcomes(bars: DataFrame, threshold: float = UP_THRESHOLD) -> DataFrame:
 
 
 def attach_outcomes(scores: DataFrame, known: DataFrame) -> DataFrame:
-    """Pair each score with the :func:`outcomes` row of its day, and add the decisions it implies."""
+    """Pair each score with the :func:`outcomes` row of its day, and add its two decisions."""
     paired = scores.join(known, ["symbol", "date"])
     return paired.withColumns({"prediction": predicted_class(), "signal": entry_signal()})
 

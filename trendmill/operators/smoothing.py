@@ -105,7 +105,7 @@ def _scan(
 
 
 def _entry_states(blocks: Blocks, spans: MacdSpans) -> DataFrame:
-    """The state entering each later block: summarise all blocks at once, then chain the summaries."""
+    """The state entering each later block: summarise all blocks at once, then chain them."""
     keys, order = list(blocks.series.keys), blocks.series.order
     earlier = blocks.preceding_rows().select(*keys, order, "close")
     key_fields = earlier.select(*keys).schema.fields

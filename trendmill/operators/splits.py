@@ -71,7 +71,7 @@ class Period:
     def folds(self, n_folds: int = N_FOLDS) -> list["Fold"]:
         """Equal validation blocks up to the last date, each trained on all dates before it.
 
-        There are none if the dates are too few to give each block, and the first training side, one.
+        There are none unless the dates outnumber the folds.
         """
         block = len(self.days) // (n_folds + 1)
         if not block:

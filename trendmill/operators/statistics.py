@@ -22,7 +22,7 @@ def feature_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def label_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """:func:`feature_moments` and the ``correlation`` with ``target``, null if either is constant."""
+    """:func:`feature_moments` and the ``correlation`` with ``target``; null if one is constant."""
     spread = F.sqrt(_variance("value")) * F.sqrt(_variance("target"))
     pearson = F.try_divide(F.covar_pop("value", "target"), spread)
     by_feature = feature_values(rows, features, ["target"]).groupBy("feature")

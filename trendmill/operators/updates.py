@@ -45,7 +45,7 @@ def effective_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def differences(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
-    """What turns ``stored`` into ``fresh``: new and changed rows, and lost keys marked ``deleted``."""
+    """What turns ``stored`` into ``fresh``: new and changed rows, and lost keys as ``deleted``."""
     values = F.struct(*[name for name in stored.columns if name not in key])
     old, new = stored.select(*key, values.alias("old")), fresh.select(*key, values.alias("new"))
     return (

@@ -36,5 +36,5 @@ def with_finite_prices(bars: DataFrame) -> DataFrame:
 
 
 def current_bars(deliveries: DataFrame, series: Series = DAILY) -> DataFrame:
-    """Make a time axis of delivered bars: the highest ``bar_id`` of each time, with clean prices."""
+    """Make a time axis of delivered bars: each time's highest ``bar_id``, with finite prices."""
     return with_finite_prices(latest(deliveries, series.row_key, ["bar_id"])).drop("bar_id")

@@ -26,7 +26,7 @@ def equity_curves(spark: SparkSession, data_dir: str, cutoff: float = ENTRY_CUTO
 def strategy_backtest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: float = ENTRY_CUTOFF
 ) -> DataFrame:
-    """Store each model's equity curves, and its total return on every symbol against buy-and-hold."""
+    """Store each model's equity curves and its total return per symbol against buy-and-hold."""
     results = ResultFolder(spark, output_dir, "backtest")
     curves = results.save("equity_curves", equity_curves(spark, data_dir, cutoff))
     return results.save("backtest_totals", backtest_totals(curves, PER_MODEL.keys))

@@ -23,7 +23,7 @@ def split_features(
 
 
 def chrono_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the first 80% of the dates for training and the rest for testing; name each row's side."""
+    """Store the first 80% of the dates for training, the rest for testing; name each row's side."""
     split = split_features(spark, data_dir)
     columns = ["symbol", "date", *FEATURES, "target"]
     sides = {"train": split.train.select(*columns), "test": split.test.select(*columns)}
@@ -75,7 +75,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each feature's percentiles on both sides of the split, to show outliers and drift."""
+    """Estimate each feature's percentiles on both sides of the split, to show drift."""
     values = feature_values(split_features(spark, data_dir).tagged(), FEATURES, ["split"])
     percentiles = (1, 5, 25, 50, 75, 95, 99)
     return approximate_percentiles(values, ["split", "feature"], "value", percentiles)

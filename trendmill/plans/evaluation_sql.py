@@ -52,7 +52,8 @@ ROC_POINTS = statement(
     """
 points AS (
     SELECT DISTINCT model_id, probability AS threshold,
-        (sum(1 - target) OVER at_or_above)::BIGINT AS fp, (sum(target) OVER at_or_above)::BIGINT AS tp
+        (sum(1 - target) OVER at_or_above)::BIGINT AS fp,
+        (sum(target) OVER at_or_above)::BIGINT AS tp
     FROM scored
     WINDOW at_or_above AS (PARTITION BY model_id ORDER BY probability DESC)
 ),

@@ -36,7 +36,7 @@ SELECT symbol, t AS date, {FEATURE_LIST}, next_target AS target, 1 AS horizon
 FROM featured WHERE is_complete""",
 )
 
-_NULL_NAMES = ", ".join(f"CASE WHEN {name} IS NULL THEN '{name}' END" for name in ("open", *FEATURES))
+_NULL_NAMES = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in ("open", *FEATURES))
 
 DROPPED_BARS = statement(
     DAILY_BARS,

@@ -34,7 +34,9 @@ def label_threshold_sweep(
     """Show each year's class balance under several up-move thresholds, to choose among them."""
     rows = drop_newest(with_price_changes(with_labels(read_daily_bars(spark, data_dir))))
     trials = rows.select(
-        "ret", F.year("date").alias("year"), F.explode(F.lit(list(basis_points))).alias("basis_points")
+        "ret",
+        F.year("date").alias("year"),
+        F.explode(F.lit(list(basis_points))).alias("basis_points"),
     )
     labelled = trials.withColumn("target", up_move(F.col("ret"), F.col("basis_points") / 10_000))
     return class_counts(labelled, ["basis_points", "year"])

@@ -19,9 +19,13 @@ def _number(column: str) -> str:
 
 _JUDGED_LINES = f"""
 file_lines AS (
-    SELECT file_id, file_name, generate_subscripts(lines, 1)::BIGINT AS line_no, unnest(lines) AS line
-    FROM (SELECT *, string_split_regex(regexp_replace(content, '^\\x{{FEFF}}', ''), '\\r?\\n') AS lines
-          FROM bar_files)
+    SELECT file_id, file_name, unnest(lines) AS line,
+        generate_subscripts(lines, 1)::BIGINT AS line_no
+    FROM (
+        SELECT *,
+            string_split_regex(regexp_replace(content, '^\\x{{FEFF}}', ''), '\\r?\\n') AS lines
+        FROM bar_files
+    )
 ),
 split_lines AS (
     SELECT *, {_fields("line")} AS fields,

@@ -25,7 +25,7 @@ def statement(*parts: str) -> str:
 def rolling(aggregate: str, value: str, rows: int) -> str:
     """An aggregate over the last ``rows`` rows of the window ``w``; null unless they are full."""
     frame = f"(w ROWS {rows - 1} PRECEDING)"
-    return f"CASE WHEN count({value}) OVER {frame} = {rows} THEN {aggregate}({value}) OVER {frame} END"
+    return f"if(count({value}) OVER {frame} = {rows}, {aggregate}({value}) OVER {frame}, NULL)"
 
 
 def all_present(columns: tuple[str, ...]) -> str:
@@ -36,7 +36,7 @@ def all_present(columns: tuple[str, ...]) -> str:
 def entropy(ups: str, total: str) -> str:
     """The base-2 entropy of ``total`` rows of which ``ups`` are labelled 1."""
     p = f"(({ups}) / ({total}))"
-    return f"(CASE WHEN ({ups}) IN (0, {total}) THEN 0 ELSE -{p} * log2({p}) - (1 - {p}) * log2(1 - {p}) END)"
+    return f"if(({ups}) IN (0, {total}), 0, -{p} * log2({p}) - (1 - {p}) * log2(1 - {p}))"
 
 
 def _current_bars(table: str, time: str) -> str:

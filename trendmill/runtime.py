@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,14 +20,13 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Bars compress well and are costly to turn into features, so small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The feature plans generate more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # No update is ever too late, so stream state keeps growing and belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -57,6 +57,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/trendmill/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder in the shared one, which is removed when this application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = _hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern, in order."""
+    file_system, path = _hadoop_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -64,14 +79,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, for wide rows that are read a few columns at a time."""
-    path = new_folder(rows.sparkSession, "scratch")
+    """Like :func:`checkpoint`, but as Parquet, for rows that are read a few columns at a time."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
     parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    """A Parquet writer that skips dictionaries for doubles, which seldom repeat and are slow to try."""
+    """A Parquet writer that tries no dictionaries for doubles, since they seldom repeat."""
     plain = {f"parquet.enable.dictionary#{name}": False for name, t in rows.dtypes if t == "double"}
     return rows.write.format("parquet").options(**plain)
 
@@ -96,3 +111,9 @@ def concurrently(
             return [job.result() for job in pending]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """PySpark has no file API, so folders are reached through the session's Hadoop file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

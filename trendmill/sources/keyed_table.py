@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from trendmill.operators.joins import KeySet
 from trendmill.operators.versions import latest
-from trendmill.runtime import parquet_writer
+from trendmill.runtime import matching_paths, parquet_writer
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -47,7 +47,7 @@ class KeyedTable:
         return bool(self._complete_folders())
 
     def read(self, only: KeySet | None = None) -> DataFrame:
-        """The current rows. ``only``, a set over some of the key columns, applies before merging."""
+        """The current rows. ``only``, a set over some key columns, applies before merging."""
         folders = self._live_folders()
         rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
         if only:
@@ -90,10 +90,8 @@ class KeyedTable:
         return complete[self._last_snapshot(complete) :]
 
     def _complete_folders(self) -> list[str]:
-        """PySpark has no way to list a folder, so this asks the session's Hadoop file system."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
-        return sorted(status.getPath().getParent().toString() for status in found or ())
+        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
 
     @staticmethod
     def _last_snapshot(folders: list[str]) -> int:

@@ -57,14 +57,20 @@ class DownloadFeed(Feed):
 class UpdateFeed(Feed):
     """Keeps the winning update of every bar and counts its distinct versions.
 
-    Spark's state store remembers the messages seen and each bar's winner, so a batch holds exactly
-    the bars that it changed and nothing stored has to be read.
+    A repeat can come at any time, so every distinct update is stored, and the bars that a batch
+    touches are decided again from their updates.
     """
 
     input_table = "bar_updates"
 
     def __init__(self, spark: SparkSession, store_dir: str | None = None):
         super().__init__(spark, store_dir)
+        self.updates = KeyedTable(
+            spark,
+            self.store.path("updates"),
+            SCHEMAS[self.input_table],
+            key=["date", "symbol", "update_id"],
+        )
         self.bars = KeyedTable(
             spark,
             self.store.path("bars"),
@@ -73,12 +79,11 @@ class UpdateFeed(Feed):
             key=DAILY.row_key,
         )
 
-    def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        updates = super().read(reader, inbox).dropDuplicates(["update_id"])
-        return latest(updates, DAILY.row_key, UPDATE_VERSION, F.count("*").alias("n_versions"))
-
     def apply(self, batch: DataFrame) -> None:
-        self.bars.upsert(clean_updates(batch))
+        self.updates.upsert(clean_updates(batch).distinct())
+        touched = self.updates.read(KeySet(batch, ["date", "symbol"]))
+        n_versions = F.count("*").alias("n_versions")
+        self.bars.upsert(latest(touched, DAILY.row_key, UPDATE_VERSION, n_versions))
 
     def result(self) -> DataFrame:
         return self.bars.read()

@@ -14,8 +14,10 @@ class Feed(ABC):
     """Applies the files that arrive in an inbox to the tables below ``store_dir``.
 
     After a stop Spark resumes from its checkpoint and may hand over the last batch a second time.
-    So :meth:`apply` must be safe to repeat and indifferent to the order of batches. For the same
-    reason there is no watermark: no row is too late.
+    So :meth:`apply` must be safe to repeat and indifferent to the order of batches.
+
+    No row is ever too late, so no watermark could trim Spark's state store. What a feed must
+    remember is therefore kept in Parquet tables and not on the executors.
     """
 
     # The input table whose rows the feed delivers. Its first column is the order of arrival.
@@ -47,16 +49,16 @@ class Feed(ABC):
     def start(
         self, inbox: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Watch the inbox at an interval such as "1 minute" or, without one, until it is drained."""
+        """Watch the inbox at an interval such as "1 minute" or, without one, until drained."""
         self.prepare()
-        reader = self.spark.readStream
+        # By default Spark passes over files that are a week older than the newest one.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.read(reader, inbox)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _batch_id: self.apply(batch))
+            .writeStream.foreachBatch(lambda batch, _batch_id: self.apply(batch))
             .option("checkpointLocation", self.store.path("checkpoint"))
             .trigger(**trigger)
             .start()

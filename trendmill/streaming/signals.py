@@ -44,7 +44,8 @@ class IndicatorFeed(Feed):
             spark,
             self.store.path("latest_indicators"),
             "symbol string, date date, n_bars bigint, close double, ret double, ma5 double,"
-            " ma10 double, ma20 double, ma50 double, rsi double, macd_signal double, macd_hist double",
+            " ma10 double, ma20 double, ma50 double, rsi double,"
+            " macd_signal double, macd_hist double",
             key=["symbol"],
         )
 
@@ -83,7 +84,8 @@ class ScoreFeed(Feed):
         self.counts = KeyedTable(
             spark,
             self.store.path("confusion_counts"),
-            "model_id bigint, date date, tn bigint, fp bigint, fn bigint, tp bigint, accuracy double",
+            "model_id bigint, date date, tn bigint, fp bigint, fn bigint, tp bigint,"
+            " accuracy double",
             key=["model_id", "date"],
         )
 
