@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tests.odd_tables import odd_tables, write_tables
+from tests.support import session_setting
 from trendmill.runtime import build_session
 
 
@@ -27,14 +28,16 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+@pytest.fixture(scope="module")
+def merged_partitions(spark):
+    """Spark's usual merging of small partitions, for tests that write many tables."""
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "true"):
+        yield
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
+def data_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")

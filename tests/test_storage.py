@@ -18,6 +18,8 @@ from trendmill.sources.results import ResultFolder
 from trendmill.sources.stores import BarStore
 from trendmill.sources.tables import SCHEMAS
 
+pytestmark = pytest.mark.usefixtures("merged_partitions")
+
 SCHEMA = "name string, value int"
 
 
@@ -120,6 +122,14 @@ def test_csv_round_trip_loses_nothing_and_replaces_the_last_export(spark, tmp_pa
     assert_same_rows(results.save_csv("export", rows, ["part"]), rows, tolerance=0)
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "bars").mkdir()
+    (tmp_path / "bars" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        ResultFolder(spark, str(tmp_path)).save("bars", spark.range(1))
+    assert (tmp_path / "bars" / "notes.txt").read_text() == "keep"
+
+
 def test_the_feature_job_reports_its_row_counts(spark, odd_dir, tmp_path):
     rows = feature_matrix(spark, odd_dir, str(tmp_path))
     counts = spark.read.parquet(str(tmp_path / "row_counts")).first()

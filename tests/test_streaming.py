@@ -1,11 +1,14 @@
 """Feeds reach the batch result whatever the order of arrival, and after a crash inside a batch."""
 
+import os
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import as_pandas, assert_same_rows, bars_of, day, random_walk, run_sql
+from tests.odd_tables import csv_file
+from tests.support import as_pandas, assert_same_rows, bars_of, column, day, random_walk, run_sql
 from trendmill.models.classifier import Boosting
 from trendmill.plans import ingest_sql, intraday_sql, shared_sql, streams_sql
 from trendmill.plans.streams import stream_next_day_calls
@@ -15,6 +18,8 @@ from trendmill.sources.tables import SCHEMAS, read_daily_bars, read_table
 from trendmill.streaming.bars import DownloadFeed, SecondBarFeed, UpdateFeed
 from trendmill.streaming.signals import CallFeed, IndicatorFeed, ScoreFeed
 
+pytestmark = pytest.mark.usefixtures("merged_partitions")
+
 FEW_TREES = Boosting(n_estimators=3)
 
 FINAL_TABLES = {
@@ -59,6 +64,16 @@ def test_shuffling_and_a_crash_change_nothing(spark, odd_dir, tmp_path, monkeypa
         assert_same_rows(feed.quarantine.read(), run_sql(odd_dir, ingest_sql.REJECTED_LINES))
 
 
+def test_a_file_much_older_than_the_others_is_still_loaded(spark, tmp_path):
+    feed, inbox = DownloadFeed(spark, str(tmp_path / "store")), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, n_bars, modified in (("A_new.csv", 2, 1_700_000_000), ("A_old.csv", 3, 1_000)):
+        (inbox / name).write_text(csv_file(np.random.default_rng(1), [float(n_bars)] * n_bars))
+        os.utime(inbox / name, (modified, modified))
+        feed.catch_up(str(inbox))
+    assert column(feed.result(), "close") == [2.0, 2.0, 3.0]
+
+
 def test_streamed_calls_equal_the_saved_model_on_the_merged_bars(spark, odd_dir, tmp_path):
     calls = stream_next_day_calls(spark, odd_dir, str(tmp_path), FEW_TREES)
     newest = shared_sql.statement(

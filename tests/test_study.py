@@ -9,6 +9,8 @@ from tests.support import day, pairwise_auc, random_walk
 from trendmill import cli
 from trendmill.plans.study import StudyDesign, run_study
 
+pytestmark = pytest.mark.usefixtures("merged_partitions")
+
 SMALL_GRID = {"max_depth": (1, 2), "n_estimators": (5,)}
 
 TABLES = {
@@ -20,6 +22,10 @@ TABLES = {
 BACKTEST_TABLES = {"equity_curves", "backtest_totals"}
 
 
+def tables_in(folder):
+    return {path.name for path in folder.glob("[a-z]*")}
+
+
 def write_downloads(folder, tail_seed=0):
     """Three symbols of 450 bars. ``tail_seed`` changes only bars of the test period."""
     for number in range(3):
@@ -44,7 +50,7 @@ def study(spark, downloads, tmp_path_factory):
 
 def test_the_summary_agrees_with_the_stored_tables(study):
     summary, output = study
-    assert {path.name for path in output.iterdir()} == TABLES | BACKTEST_TABLES
+    assert tables_in(output) == TABLES | BACKTEST_TABLES
     assert summary[:6] == (1200, 3, day(49), day(448), 960, 240)
     predictions = pd.read_parquet(output / "predictions")
     auc = pairwise_auc(predictions.target, predictions.probability)
@@ -65,7 +71,7 @@ def test_the_test_period_affects_neither_tuning_nor_the_model(spark, study, tmp_
     other_output = tmp_path_factory.mktemp("other-study")
     design = StudyDesign(grid=SMALL_GRID)
     other = run_study(spark, other_downloads, str(other_output), False, design).first()
-    assert {path.name for path in other_output.iterdir()} == TABLES
+    assert tables_in(other_output) == TABLES
     assert other.roc_auc != summary.roc_auc and other.cv_auc == summary.cv_auc
     for name in ("importances", "model/scaler"):
         one, two = (pd.read_parquet(f / name).set_index("feature") for f in (output, other_output))

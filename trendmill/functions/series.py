@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ class Series:
     keys: tuple[str, ...]
     order: str
 
-    @cached_property
+    @property
     def window(self) -> WindowSpec:
         """The series in order, oldest row first."""
         return Window.partitionBy(*self.keys).orderBy(self.order)

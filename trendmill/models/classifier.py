@@ -1,5 +1,6 @@
 """One classifier for all symbols, trained by MLlib on rows that stay spread over the cluster."""
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -15,6 +16,9 @@ from trendmill.kernels.boosting import MAX_BINS, Boosting
 from trendmill.operators.scaling import Scaler
 from trendmill.runtime import checkpoint, small_table
 from trendmill.settings import FEATURES
+from trendmill.sources.results import ResultFolder
+
+log = logging.getLogger(__name__)
 
 # Every level of every tree is a Spark job, so a task needs enough rows to be worth starting.
 _FEWEST_ROWS_PER_TASK = 20_000
@@ -63,13 +67,13 @@ class DirectionModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model below ``path``, in place of one saved there before."""
-        self.trees.write().overwrite().save(f"{path}/trees")
+        folder = ResultFolder(spark, path)
+        self.trees.write().overwrite().save(folder.claim("trees"))
         records = [
             (position, name, *statistics)
             for position, (name, statistics) in enumerate(self.scaler.statistics.items())
         ]
-        table = small_table(spark, records, _SCALER_SCHEMA)
-        table.write.mode("overwrite").parquet(f"{path}/scaler")
+        folder.save("scaler", small_table(spark, records, _SCALER_SCHEMA))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DirectionModel":
@@ -104,6 +108,7 @@ class TrainingSet:
     ) -> DirectionModel:
         """Fit on all the features, or on the named ones."""
         scaler = self.scaler.only(features or self.scaler.features)
+        log.info("Fitting %s to %d rows", settings, self.n_rows)
         slicer = VectorSlicer(
             inputCol="all_features",
             outputCol="_vector",

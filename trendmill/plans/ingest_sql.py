@@ -17,7 +17,7 @@ def _number(column: str) -> str:
     return f"CASE WHEN {_text(column)} NOT IN ('', 'null', 'NaN', 'N/A') THEN {_text(column)} END"
 
 
-_JUDGED_LINES = f"""
+_CHECKED_LINES = f"""
 file_lines AS (
     SELECT file_id, file_name, unnest(lines) AS line,
         generate_subscripts(lines, 1)::BIGINT AS line_no
@@ -35,7 +35,7 @@ split_lines AS (
 headers AS (
     SELECT file_id, [lower(field) FOR field IN fields] AS header FROM split_lines WHERE is_header
 ),
-judged AS (
+checked AS (
     SELECT file_id, file_name, line_no, line,
         left({_text("date")}, 10) AS day,
         {_number("open")} AS open, {_number("high")} AS high, {_number("low")} AS low,
@@ -60,12 +60,12 @@ judged AS (
     WHERE NOT is_header
 )"""
 
-DOWNLOADED_BARS = f"""{_JUDGED_LINES},
+DOWNLOADED_BARS = f"""{_CHECKED_LINES},
 loaded AS (
     SELECT split_part(file_name, '_', 1) AS symbol, day::DATE AS date, open::DOUBLE AS open,
         high::DOUBLE AS high, low::DOUBLE AS low, close::DOUBLE AS close,
         volume::BIGINT AS volume, file_id
-    FROM judged WHERE reason IS NULL
+    FROM checked WHERE reason IS NULL
     QUALIFY row_number() OVER (PARTITION BY symbol, day ORDER BY file_id DESC, line_no DESC) = 1
 ),
 bars AS (SELECT symbol, date AS t, open, high, low, close, volume FROM loaded)"""
@@ -98,8 +98,8 @@ bars AS (SELECT symbol, date AS t, open, high, low, close, volume FROM merged)""
 ACCEPTED_BARS = statement(DOWNLOADED_BARS, "SELECT * FROM loaded")
 
 REJECTED_LINES = statement(
-    _JUDGED_LINES,
-    "SELECT file_id, line_no, file_name, reason, line FROM judged WHERE reason IS NOT NULL",
+    _CHECKED_LINES,
+    "SELECT file_id, line_no, file_name, reason, line FROM checked WHERE reason IS NOT NULL",
 )
 
 MERGED_BARS = statement(UPDATED_BARS, "SELECT * FROM merged")

@@ -1,18 +1,17 @@
-"""The session, the shared working folder and the few helpers that every job needs."""
+"""The session, intermediate results and the few helpers that every job needs."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 import pyarrow as pa
-from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trendmill.folders import scratch_folder, shared_folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -36,42 +35,6 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("trendmill").config(map=merged).getOrCreate()
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="trendmill-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder inside the shared one."""
-    return f"{shared_folder(spark)}/trendmill/{purpose}-{uuid.uuid4().hex}"
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder in the shared one, which is removed when this application ends."""
-    folder = new_folder(spark, "scratch")
-    file_system, path = _hadoop_path(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
-
-
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, in order."""
-    file_system, path = _hadoop_path(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -111,9 +74,3 @@ def concurrently(
             return [job.result() for job in pending]
         finally:
             pool.shutdown(cancel_futures=True)
-
-
-def _hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    """PySpark has no file API, so folders are reached through the session's Hadoop file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trendmill.folders import matching_paths
 from trendmill.operators.joins import KeySet
 from trendmill.operators.versions import latest
-from trendmill.runtime import matching_paths, parquet_writer
+from trendmill.runtime import parquet_writer
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -49,11 +50,13 @@ class KeyedTable:
     def read(self, only: KeySet | None = None) -> DataFrame:
         """The current rows. ``only``, a set over some key columns, applies before merging."""
         folders = self._live_folders()
-        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        if only:
-            rows = only.pick(rows)
-        if len(folders) > 1:
-            rows = latest(rows, self.key, self.version or ["write_no"])
+        if len(folders) > 1 and folders[0].endswith(_SNAPSHOT) and not self.version:
+            # Any change beats the snapshot, which therefore needs no shuffle while changes are few.
+            changed_keys = self._scan(folders[1:], only).select(*self.key)
+            unchanged = self._scan(folders[:1], only).join(changed_keys, self.key, "left_anti")
+            rows = unchanged.unionByName(self._merge(folders[1:], only))
+        else:
+            rows = self._merge(folders, only)
         return rows.where(~F.col("deleted")).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -61,7 +64,10 @@ class KeyedTable:
         self._write(rows, _SNAPSHOT)
 
     def upsert(self, rows: DataFrame) -> None:
-        """Add or replace ``rows``, one per key. A row with ``deleted`` set removes its key."""
+        """Add or replace ``rows``, one per key.
+
+        In a table without ``version`` columns, a row with ``deleted`` set removes its key.
+        """
         self._write(rows, _CHANGES)
         if len(self._live_folders()) > self._compact_after:
             self.compact()
@@ -75,6 +81,14 @@ class KeyedTable:
         complete = self._complete_folders()
         return complete[: self._last_snapshot(complete)]
 
+    def _scan(self, folders: list[str], only: KeySet | None) -> DataFrame:
+        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
+        return only.pick(rows) if only else rows
+
+    def _merge(self, folders: list[str], only: KeySet | None) -> DataFrame:
+        rows = self._scan(folders, only)
+        return latest(rows, self.key, self.version or ["write_no"]) if len(folders) > 1 else rows
+
     def _write(self, rows: DataFrame, kind: str) -> None:
         complete = self._complete_folders()
         number = int(complete[-1].rpartition("/")[2].partition("-")[0]) + 1 if complete else 0

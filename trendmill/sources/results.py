@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from trendmill.runtime import concurrently, new_folder, parquet_writer
+from trendmill.folders import make_folder, new_folder, path_exists
+from trendmill.runtime import concurrently, parquet_writer
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,15 @@ class ResultFolder:
         """Where the named table lies."""
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """Reserve a table's place for writing. A folder that no job has written is refused."""
+        marker = self.path(f"_tables/{name}")
+        if not path_exists(self.spark, marker):
+            if path_exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} is in the way and is no result table.")
+            make_folder(self.spark, marker)
+        return self.path(name)
+
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back."""
         self._write(name, parquet_writer(rows), partition_by)
@@ -56,4 +66,4 @@ class ResultFolder:
     def _write(self, name: str, writer: DataFrameWriter, partition_by: Sequence[str]) -> None:
         log.info("Writing %s", self.path(name))
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.save(self.path(name), partitionBy=list(partition_by) or None)
+        writer.save(self.claim(name), partitionBy=list(partition_by) or None)
