@@ -1,6 +1,6 @@
 """Folders on the file system that the cluster shares."""
 
-import tempfile
+import os
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -10,14 +10,16 @@ from pyspark.sql import SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then works in the folder that the
+    environment variable ``TRENDMILL_WORK_DIR`` names, or else below ``spark.sql.warehouse.dir``.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="trendmill-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        folder = os.environ.get("TRENDMILL_WORK_DIR") or f"{warehouse}/_work"
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -55,6 +57,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """The location with its file system spelled out, so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """PySpark has no file API, so folders are reached through the session's Hadoop file system."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -50,7 +50,8 @@ class ResultFolder:
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back."""
         self._write(name, parquet_writer(rows), partition_by)
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+        saved = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return saved.select(*rows.columns) if partition_by else saved
 
     def save_csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a table of headed CSV files and return it as read back."""
