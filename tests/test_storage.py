@@ -4,6 +4,7 @@ from datetime import datetime
 from itertools import permutations
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,9 +58,32 @@ def test_compaction_keeps_the_rows_and_retires_old_folders(spark, table):
     for number in range(5):
         table.upsert(rows_of(spark, a=number, b=None if number else 7))
     assert contents(table.read()) == {"a": 4}
-    assert len(table.obsolete_folders()) == 4
-    read_from = {path.rpartition("/")[0].rpartition("/")[2] for path in table.read().inputFiles()}
-    assert read_from.isdisjoint(Path(folder).name for folder in table.obsolete_folders())
+    assert table.obsolete_folders() == []
+    assert len(list(Path(table.path).iterdir())) == 2
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, table):
+    table.upsert(rows_of(spark, a=0))
+    [earlier] = Path(table.path).iterdir()
+    later = KeyedTable(spark, table.path, SCHEMA, ["name"], compact_after=1)
+    for number in (1, 2):
+        later.upsert(rows_of(spark, a=number))
+    assert str(earlier) in later.obsolete_folders() and list(earlier.rglob("*.parquet"))
+    assert contents(later.read()) == {"a": 2}
+
+
+def test_small_upserts_touch_one_partition_and_leave_no_copy_of_the_table(spark, tmp_path):
+    def stored_rows(files):
+        return sum(pq.read_metadata(str(file).removeprefix("file://")).num_rows for file in files)
+
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["name"])
+    everything = {f"n{number}": number for number in range(1600)}
+    table.replace(rows_of(spark, **everything))
+    assert stored_rows(table.read(KeySet(rows_of(spark, n7=0), ["name"])).inputFiles()) < 150
+    for number in range(48):
+        table.upsert(rows_of(spark, n7=number))
+    assert stored_rows(tmp_path.rglob("*.parquet")) < 1600 + 200
+    assert contents(table.read()) == everything | {"n7": 47}
 
 
 def test_the_higher_version_wins_whenever_it_was_written(spark, tmp_path):
@@ -110,7 +134,7 @@ def test_a_stopped_refresh_is_repaired_and_a_repeated_one_writes_nothing(spark,
     for _ in range(2):
         assert_same_rows(refresh_feature_matrix(spark, odd_dir, str(tmp_path)), expected)
     for name in ("bars", "features"):
-        assert spark.read.parquet(str(max((tmp_path / name).iterdir()))).isEmpty()
+        assert not list(max((tmp_path / name).iterdir()).rglob("*.parquet"))
 
 
 def test_csv_round_trip_loses_nothing_and_replaces_the_last_export(spark, tmp_path):

@@ -1,7 +1,9 @@
 """Folders on the file system that the cluster shares."""
 
 import os
+import re
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -57,6 +59,40 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[tuple[str, int]]:
+    """The files below a folder that Spark's readers skip for their names, with their times."""
+    file_system, _ = _locate(spark, folder)
+
+    def matches(pattern: str) -> JavaObject | tuple:
+        return file_system.globStatus(_locate(spark, pattern)[1]) or ()
+
+    level, found = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.rstrip("/")), []
+    while len(matches(level)):
+        found += matches(f"{level}/[._]*{suffix}")
+        level += "/[^._]*"
+    return [(one.getPath().toString(), one.getModificationTime()) for one in found if one.isFile()]
+
+
+class OwnFolders:
+    """The subfolders of ``parent`` that this object has named, and which it alone may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._parent, self._names = spark, parent, set()
+
+    def name(self, name: str) -> str:
+        """Claim a new subfolder and return its path."""
+        self._names.add(name)
+        return f"{self._parent}/{name}"
+
+    def remove(self, relative_paths: Iterable[str]) -> None:
+        """Remove those of the paths that are, or lie in, a claimed subfolder."""
+        for relative in relative_paths:
+            if relative.partition("/")[0] in self._names:
+                file_system, path = _locate(self._spark, f"{self._parent}/{relative}")
+                file_system.delete(path, True)
+                self._names.discard(relative)
+
+
 def full_path(spark: SparkSession, location: str) -> str:
     """The location with its file system spelled out, so that it means the same on every machine."""
     file_system, path = _locate(spark, location)

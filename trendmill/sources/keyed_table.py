@@ -1,31 +1,46 @@
 """Upserts on plain Parquet, for clusters without a transactional table format."""
 
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from trendmill.folders import matching_paths
+from trendmill.folders import OwnFolders, matching_paths
 from trendmill.operators.joins import KeySet
 from trendmill.operators.versions import latest
 from trendmill.runtime import parquet_writer
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# A snapshot replaces the whole table, a merge the partitions that it holds, and changes nothing.
+_SNAPSHOT, _MERGE, _CHANGES = "snapshot", "merge", "changes"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+class _Piece(NamedTuple):
+    """The names of a write's folder and of one partition's folder inside it."""
+
+    write: str
+    part: str
+
+
 class KeyedTable:
-    """A table with one row per ``key``, kept as a snapshot and the changes written since.
+    """A table with one row per ``key``, kept as partitions and the changes written to them since.
+
+    The first key column partitions the table: a date into spans of ``days``, anything else into
+    ``buckets`` by its hash. Both numbers must stay the same for as long as the table lives. Files
+    are sorted by key, and a read of some keys opens only their partitions.
 
     Every write goes to a new numbered folder and counts only once Spark has marked it complete.
     So an upsert costs as much as its own rows, readers never see half of one, and a write that is
     stopped midway can simply be repeated. Of two rows with one key the later write wins or, if the
-    table has ``version`` columns, the higher version. After ``compact_after`` upserts the table is
-    merged into a new snapshot.
+    table has ``version`` columns, the higher version. A partition that more than ``compact_after``
+    writes have touched is merged, and no other with it.
 
-    There must be one writer at a time. Nothing is ever deleted; see :meth:`obsolete_folders`.
+    There must be one writer at a time. It removes the replaced folders that it wrote itself, at its
+    next write, which gives readers until then to finish. For others see :meth:`obsolete_folders`.
     """
 
     def __init__(
@@ -36,28 +51,31 @@ class KeyedTable:
         key: Sequence[str],
         version: Sequence[str] = (),
         compact_after: int = 24,
+        buckets: int = 16,
+        days: int = 91,
     ):
         self.spark, self.path = spark, path
         self.key, self.version = list(key), list(version)
-        self.columns = StructType.fromDDL(schema).names
+        fields = StructType.fromDDL(schema)
+        self.columns = fields.names
         self._stored_schema = f"{schema}, deleted boolean, write_no bigint"
         self._compact_after = compact_after
+        self._own = OwnFolders(spark, path)
+        if fields[key[0]].dataType == DateType():
+            self._part = F.floor(F.unix_date(key[0]) / days)
+        else:
+            self._part = F.pmod(F.xxhash64(key[0]), F.lit(buckets))
 
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return bool(self._complete_folders())
+        return bool(self._writes())
 
     def read(self, only: KeySet | None = None) -> DataFrame:
         """The current rows. ``only``, a set over some key columns, applies before merging."""
-        folders = self._live_folders()
-        if len(folders) > 1 and folders[0].endswith(_SNAPSHOT) and not self.version:
-            # Any change beats the snapshot, which therefore needs no shuffle while changes are few.
-            changed_keys = self._scan(folders[1:], only).select(*self.key)
-            unchanged = self._scan(folders[:1], only).join(changed_keys, self.key, "left_anti")
-            rows = unchanged.unionByName(self._merge(folders[1:], only))
-        else:
-            rows = self._merge(folders, only)
-        return rows.where(~F.col("deleted")).select(*self.columns)
+        parts = None
+        if only and self.key[0] in only.columns:
+            parts = {f"part={row[0]}" for row in only.keys.select(self._part).distinct().collect()}
+        return self._current(parts, only).where(~F.col("deleted")).select(*self.columns)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, one per key, the whole table."""
@@ -69,44 +87,77 @@ class KeyedTable:
         In a table without ``version`` columns, a row with ``deleted`` set removes its key.
         """
         self._write(rows, _CHANGES)
-        if len(self._live_folders()) > self._compact_after:
-            self.compact()
+        writes, stored, live = self._layout()
+        self._own.remove(_obsolete(writes, stored, live))
+        depths = Counter(piece.part for piece in live)
+        if crowded := [part for part, depth in depths.items() if depth > self._compact_after]:
+            self._write(self._current(crowded), _MERGE)
 
     def compact(self) -> None:
-        """Merge all changes into one snapshot, in key order, so that reads can skip most files."""
-        self.replace(self.read().sort(*self.key))
+        """Merge the whole table into one snapshot, which also forgets the deleted keys."""
+        self.replace(self.read())
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that a later snapshot has replaced, which a retention job may remove."""
-        complete = self._complete_folders()
-        return complete[: self._last_snapshot(complete)]
-
-    def _scan(self, folders: list[str], only: KeySet | None) -> DataFrame:
-        rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        return only.pick(rows) if only else rows
-
-    def _merge(self, folders: list[str], only: KeySet | None) -> DataFrame:
-        rows = self._scan(folders, only)
-        return latest(rows, self.key, self.version or ["write_no"]) if len(folders) > 1 else rows
+        """The folders that later writes have replaced, which a retention job may remove."""
+        return [f"{self.path}/{name}" for name in _obsolete(*self._layout())]
+
+    def _current(self, parts: Collection[str] | None, only: KeySet | None = None) -> DataFrame:
+        """The winning row of every key in some or all partitions, deleted ones too."""
+        _, stored, live = self._layout()
+        wanted = {piece for piece in live if parts is None or piece.part in parts}
+        in_part = {piece.write for piece in stored if piece not in wanted}
+
+        def scan(pieces: set[_Piece]) -> DataFrame:
+            names = {"/".join(one) if one.write in in_part else one.write for one in pieces}
+            reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
+            rows = reader.parquet(*(f"{self.path}/{name}" for name in sorted(names)))
+            return only.pick(rows) if only else rows
+
+        def merge(pieces: set[_Piece]) -> DataFrame:
+            if len({piece.part for piece in pieces}) == len(pieces):
+                return scan(pieces)
+            return latest(scan(pieces), self.key, self.version or ["write_no"])
+
+        changes = {piece for piece in wanted if piece.write.endswith(_CHANGES)}
+        if self.version or changes in (wanted, set()):
+            return merge(wanted)
+        # Any change beats the merged rows, which therefore need no shuffle while changes are few.
+        unchanged = scan(wanted - changes).join(scan(changes).select(self.key), self.key, "anti")
+        return unchanged.unionByName(merge(changes))
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        complete = self._complete_folders()
-        number = int(complete[-1].rpartition("/")[2].partition("-")[0]) + 1 if complete else 0
+        writes = self._writes()
+        number = int(writes[-1].partition("-")[0]) + 1 if writes else 0
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        stored = rows.select(
-            *self.columns, deleted.alias("deleted"), F.lit(number).cast("bigint").alias("write_no")
+        stored = rows.select(*self.columns, deleted.alias("deleted")).withColumns(
+            {"write_no": F.lit(number).cast("bigint"), "part": self._part}
         )
-        writer = parquet_writer(stored).option(_MARK_COMPLETE, True)
-        writer.save(f"{self.path}/{number:012d}-{uuid.uuid4().hex[:8]}-{kind}")
-
-    def _live_folders(self) -> list[str]:
-        complete = self._complete_folders()
-        return complete[self._last_snapshot(complete) :]
+        writer = parquet_writer(stored.sort("part", *self.key)).option(_MARK_COMPLETE, True)
+        folder = self._own.name(f"{number:012d}-{uuid.uuid4().hex[:8]}-{kind}")
+        writer.save(folder, partitionBy="part")
 
-    def _complete_folders(self) -> list[str]:
+    def _writes(self) -> list[str]:
         markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return [marker.split("/")[-2] for marker in markers]
+
+    def _layout(self) -> tuple[list[str], list[_Piece], set[_Piece]]:
+        """The complete writes, their pieces, and those of the pieces that nothing has replaced."""
+        writes = self._writes()
+        folders = matching_paths(self.spark, f"{self.path}/*/part=*")
+        pieces = (_Piece(*folder.split("/")[-2:]) for folder in folders)
+        stored = [piece for piece in pieces if piece.write in writes]
+        merged = {piece.part: piece.write for piece in stored if piece.write.endswith(_MERGE)}
+        start = _last_snapshot(writes)
+        live = {one for one in stored if one.write >= max(start, merged.get(one.part, ""))}
+        return writes, stored, live
+
+
+def _last_snapshot(writes: list[str]) -> str:
+    return max((write for write in writes if write.endswith(_SNAPSHOT)), default="")
+
 
-    @staticmethod
-    def _last_snapshot(folders: list[str]) -> int:
-        return max((i for i, name in enumerate(folders) if name.endswith(_SNAPSHOT)), default=0)
+def _obsolete(writes: list[str], stored: list[_Piece], live: set[_Piece]) -> list[str]:
+    """The last snapshot hides older writes and the last write numbers the next, so both stay."""
+    needed = {piece.write for piece in live} | {_last_snapshot(writes), *writes[-1:]}
+    pieces = ["/".join(piece) for piece in stored if piece.write in needed and piece not in live]
+    return [write for write in writes if write not in needed] + pieces

@@ -91,10 +91,11 @@ class ScoreFeed(Feed):
 
     @cached_property
     def _outcomes(self) -> DataFrame:
-        return materialize(outcomes(self._history).select("symbol", "date", "target"))
+        return materialize(outcomes(self._history).select("symbol", "date", "target").sort("date"))
 
     def apply(self, batch: DataFrame) -> None:
-        self.scores.upsert(attach_outcomes(current_scores(batch), self._outcomes))
+        known = KeySet(batch, ["date", "symbol"]).pick(self._outcomes)
+        self.scores.upsert(attach_outcomes(current_scores(batch), known))
         touched = self.scores.read(KeySet(batch, self.counts.key))
         self.counts.upsert(with_rates(confusion_matrix(touched, self.counts.key)))
 
