@@ -74,6 +74,19 @@ def test_a_file_much_older_than_the_others_is_still_loaded(spark, tmp_path):
     assert column(feed.result(), "close") == [2.0, 2.0, 3.0]
 
 
+def test_replaced_and_dot_named_files_are_separate_deliveries(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    for n_bars in (2, 3):
+        for name in ("A_5y_daily.csv", ".IDX_5y_daily.csv"):
+            (inbox / name).write_text(csv_file(np.random.default_rng(1), [float(n_bars)] * n_bars))
+            os.utime(inbox / name, (1000 * n_bars, 1000 * n_bars))
+        feed = DownloadFeed(spark, str(tmp_path / "store"))
+        feed.catch_up(str(inbox))
+        assert column(feed.result(), "close") == [n_bars] * (2 * n_bars)
+    assert feed.overlooked(str(inbox)) is None
+
+
 def test_streamed_calls_equal_the_saved_model_on_the_merged_bars(spark, odd_dir, tmp_path):
     calls = stream_next_day_calls(spark, odd_dir, str(tmp_path), FEW_TREES)
     newest = shared_sql.statement(
@@ -86,7 +99,7 @@ def test_streamed_calls_equal_the_saved_model_on_the_merged_bars(spark, odd_dir,
     expected = model.score(spark.createDataFrame(run_sql(odd_dir, newest)))
     assert_same_rows(calls.drop("direction"), expected.select(*calls.columns[:-1]))
     calls = as_pandas(calls)
-    assert len(calls) > 3
+    assert len(calls) > 3 and calls.probability.nunique() > 1
     assert ((calls.direction == "UP") == (calls.probability > 0.5)).all()
 
 

@@ -1,4 +1,4 @@
-"""The two small numeric routines that have no Spark built-in and run inside tasks.
+"""The small routines that have no Spark built-in and run inside tasks.
 
 They import nothing else from the library and travel with the task that calls them, so executors
 need only NumPy, pandas and PyArrow.

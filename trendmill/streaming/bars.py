@@ -19,7 +19,11 @@ _BAR_FIELDS = f"symbol string, date date, {OHLCV_FIELDS}"
 
 
 class DownloadFeed(Feed):
-    """Loads CSV downloads as they arrive, and sets each refused line aside once."""
+    """Loads CSV downloads as they arrive, and sets each refused line aside once.
+
+    Spark's file stream reads a path only once, and none that starts with a dot. So the feed records
+    the path and time of every delivery, and a sweep loads the replaced and the hidden files.
+    """
 
     input_table = "bar_files"
 
@@ -38,6 +42,23 @@ class DownloadFeed(Feed):
             "file_id bigint, line_no bigint, file_name string, reason string, line string",
             key=["file_id", "file_name", "line_no"],
         )
+        self.deliveries = KeyedTable(
+            spark,
+            self.store.path("deliveries"),
+            "path string, modified bigint",
+            key=["path"],
+            buckets=1,
+        )
+
+    def overlooked(self, inbox: str) -> DataFrame | None:
+        loaded = self.deliveries.read()
+        known = csv_bars.visible_downloads(self.spark, inbox).join(loaded, "path", "left_semi")
+        files = known.unionByName(csv_bars.hidden_downloads(self.spark, inbox))
+        files = checkpoint(files.join(loaded, ["path", "modified"], "left_anti"))
+        return None if files.isEmpty() else csv_bars.read_listed(files)
+
+    def complete(self, batch: DataFrame, inbox: str) -> DataFrame:
+        return csv_bars.with_archived_names(batch, inbox)
 
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         return csv_bars.read_downloads(reader, inbox)
@@ -49,6 +70,7 @@ class DownloadFeed(Feed):
         lines = checkpoint(csv_bars.parse_downloads(batch))
         self.quarantine.upsert(csv_bars.rejected_lines(lines))
         self.bars.upsert(csv_bars.accepted_bars(lines))
+        self.deliveries.upsert(batch)
 
     def result(self) -> DataFrame:
         return self.bars.read().drop("file_name")

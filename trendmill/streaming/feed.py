@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ class Feed(ABC):
     def __init__(self, spark: SparkSession, store_dir: str | None = None):
         self.spark = spark
         self.store = ResultFolder(spark, store_dir, f"{self.input_table}-feed")
+        self._writer = Lock()
 
     @abstractmethod
     def apply(self, batch: DataFrame) -> None:
@@ -38,6 +40,19 @@ class Feed(ABC):
     def prepare(self) -> None:
         """Set up what must be stored before the first batch. Runs at every start."""
 
+    def overlooked(self, inbox: str) -> DataFrame | None:
+        """Rows in the inbox that Spark's file stream will never deliver, if there are any."""
+
+    def sweep(self, inbox: str) -> None:
+        """Apply the :meth:`overlooked` rows. Runs at every start, and may run beside the stream."""
+        with self._writer:
+            if (rows := self.overlooked(inbox)) is not None:
+                self.apply(self.complete(rows, inbox))
+
+    def complete(self, batch: DataFrame, inbox: str) -> DataFrame:
+        """A batch with anything added that must be looked up as it arrives."""
+        return batch
+
     def read(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         """The stream of rows to apply."""
         return reader.schema(SCHEMAS[self.input_table]).parquet(inbox)
@@ -51,6 +66,12 @@ class Feed(ABC):
     ) -> StreamingQuery:
         """Watch the inbox at an interval such as "1 minute" or, without one, until drained."""
         self.prepare()
+        self.sweep(inbox)
+
+        def take(batch: DataFrame, _batch_id: int) -> None:
+            with self._writer:
+                self.apply(self.complete(batch, inbox))
+
         # By default Spark passes over files that are a week older than the newest one.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
@@ -58,7 +79,7 @@ class Feed(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.read(reader, inbox)
-            .writeStream.foreachBatch(lambda batch, _batch_id: self.apply(batch))
+            .writeStream.foreachBatch(take)
             .option("checkpointLocation", self.store.path("checkpoint"))
             .trigger(**trigger)
             .start()
