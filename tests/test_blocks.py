@@ -13,7 +13,9 @@ from trendmill.functions.series import INTRADAY
 from trendmill.operators.blocks import BLOCK, Blocks, BlockSize
 from trendmill.operators.features import with_features, with_long_series_features
 from trendmill.operators.indicators import with_indicators, with_long_series_indicators
+from trendmill.plans import intraday
 from trendmill.runtime import small_table
+from trendmill.sources import tables
 from trendmill.settings import CANDIDATE_FEATURES
 from trendmill.sources.tables import OHLCV_FIELDS
 
@@ -61,3 +63,19 @@ def test_a_block_holds_little_more_than_its_share(bars):
     n_blocks, largest = sizes.agg(F.count_distinct(BLOCK), F.max("seen")).first()
     assert n_blocks == 11
     assert largest <= 50 + 10 + 3 * 9
+
+
+@pytest.mark.parametrize("job", [intraday.intraday_macd, intraday.intraday_feature_matrix])
+def test_the_deliveries_are_read_once(spark, odd_dir, monkeypatch, job):
+    deliveries = tables.read_table(spark, odd_dir, "intraday_bars")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    counted = deliveries.mapInArrow(count, deliveries.schema)
+    monkeypatch.setattr(tables, "read_table", lambda *_: counted)
+    job(spark, odd_dir).collect()
+    assert seen.value == deliveries.count()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trendmill.functions.series import INTRADAY, Series
 from trendmill.operators.joins import broadcast_if_small
+from trendmill.runtime import materialize
 
 BLOCK = "_block"
 
@@ -32,7 +33,10 @@ class BlockSize:
 
 
 class Blocks:
-    """The bars of ``series``, cut up for windows that see ``lookback`` bars back and one ahead."""
+    """The bars of ``series``, cut up for windows that see ``lookback`` bars back and one ahead.
+
+    The bars are computed once. Day counts, block summaries and windows read a stored copy.
+    """
 
     def __init__(
         self,
@@ -44,7 +48,7 @@ class Blocks:
         self.whole = series
         self.series = series.within(BLOCK)
         self._day_key = [*series.keys, "_day"]
-        self._bars = bars.withColumn("_day", F.col(series.order).cast("date"))
+        self._bars = materialize(bars).withColumn("_day", F.col(series.order).cast("date"))
         self._routes = broadcast_if_small(self._route_days(lookback, size))
 
     def rows(self) -> DataFrame:
