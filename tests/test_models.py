@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_pandas, assert_same_rows, day, pairwise_auc
+from tests.support import as_pandas, assert_same_rows, day, pairwise_auc, session_setting
 from trendmill.kernels.boosting import staged_probabilities
 from trendmill.models.classifier import (
     Boosting,
@@ -16,7 +16,7 @@ from trendmill.models.classifier import (
 )
 from trendmill.models.elimination import Elimination, eliminate
 from trendmill.models.importance import Ranking
-from trendmill.models.per_symbol import score_each_symbol
+from trendmill.models.per_symbol import refit_each_symbol, score_each_symbol, validate_each_symbol
 from trendmill.models.tuning import Tuning, expand_grid, tune
 from trendmill.models.validation import Trial, cross_validate
 from trendmill.operators.splits import TimeSplit
@@ -91,23 +91,28 @@ def test_no_rows_give_a_clear_error(split):
         fit_classifier(split.train.limit(0), NAMES)
 
 
-def test_both_ways_of_spreading_validation_give_the_same_scores(split):
-    grid = {"max_depth": (1, 2), "n_estimators": (1, 4)}
-    folds = split.train_period.folds(2)
-    by_rows, by_fits = (tune(split.train, folds, grid, NAMES, limit) for limit in (0, 10_000))
-    np.testing.assert_allclose(by_rows.aucs, by_fits.aucs, atol=1e-9)
-    assert by_rows.best_settings == by_fits.best_settings == Boosting(max_depth=2, n_estimators=4)
+def test_a_seeded_fit_does_not_depend_on_the_cluster(spark, monkeypatch):
+    values = np.random.default_rng(6).normal(size=(120_000, 4))
+    table = pd.DataFrame(values[:, :3], columns=NAMES[:3]).assign(target=1 * (values.sum(1) > 0))
+    rows, scores = checkpoint(spark.createDataFrame(pa.table(table))), []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_setting(spark, "spark.sql.shuffle.partitions", str(cores)):
+            settings = Boosting(n_estimators=3, subsample=0.8)
+            model = fit_classifier(rows.repartition(cores), NAMES[:3], settings)
+        scores.append(model.score(rows.where("noise > 2")))
+    assert_same_rows(*scores)
 
 
-def test_validation_scores_come_from_earlier_rows_alone(table, split):
-    folds = split.train_period.folds(3)
-    settings = Boosting(max_depth=5, n_estimators=12, subsample=0.8)
-    [aucs] = cross_validate(split.rows, folds, [Trial(settings, NAMES)])
-    for fold, auc in zip(folds, aucs, strict=True):
-        rows = table[table.date <= fold.valid.last]
-        labels = rows.target[rows.date < fold.valid.first].to_numpy(float)
-        *_, chances = staged_probabilities(rows[list(NAMES)].to_numpy(), labels, settings)
-        assert auc == pytest.approx(pairwise_auc(rows.target[len(labels) :], chances))
+def test_validation_scores_are_those_of_the_final_learner_on_earlier_rows(split):
+    folds = split.train_period.folds(2)
+    trials = [Trial(Boosting(n_estimators=trees, subsample=0.8), NAMES) for trees in (2, 4)]
+    for trial, aucs in zip(trials, cross_validate(split.rows, folds, trials), strict=True):
+        for fold, auc in zip(folds, aucs, strict=True):
+            earlier = split.rows.where(F.col("date") < fold.valid.first)
+            model = fit_classifier(earlier, NAMES, trial.settings)
+            scored = as_pandas(model.score(split.rows.where(fold.valid.covers())))
+            assert auc == pytest.approx(pairwise_auc(scored.target, scored.probability))
 
 
 def test_folds_with_one_class_are_left_out_of_the_mean(split):
@@ -152,3 +157,18 @@ def test_symbols_do_not_affect_each_others_models(split):
     alone = score_each_symbol(split.rows.where("symbol = 'A'"), NAMES, FEW_TREES)
     assert_same_rows(together.where("symbol = 'A'"), alone, tolerance=0)
     assert {row.probability for row in together.where("symbol = 'B'").collect()} == {None}
+
+
+def test_a_symbol_is_tuned_on_its_own_folds_and_its_signal_ranks_first(table, split):
+    candidates = [Boosting(n_estimators=2), FEW_TREES]
+    scores = validate_each_symbol(split.rows, candidates, NAMES, n_folds=3).where("symbol = 'A'")
+    own, rows = table[table.symbol == "A"], scores.collect()
+    assert len(rows) == 6
+    for row in rows:
+        seen = own[: 200 * (row.fold + 2)]
+        values, labels = seen[list(NAMES)].to_numpy(), seen.target.to_numpy(float)
+        *_, chances = staged_probabilities(values, labels[:-200], candidates[row.candidate])
+        assert row.auc == pytest.approx(pairwise_auc(labels[-200:], chances))
+    refits = refit_each_symbol(split.rows.withColumn("candidate", F.lit(1)), candidates, NAMES)
+    for row in refits.collect():
+        assert [one.feature for one in row.ranked[:2]] == ["signal", "weak"] and row.roc_auc > 0.8

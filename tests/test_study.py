@@ -26,10 +26,11 @@ def tables_in(folder):
     return {path.name for path in folder.glob("[a-z]*")}
 
 
-def write_downloads(folder, tail_seed=0):
+def write_downloads(folder, tail_seed=0, tail_bars=50):
     """Three symbols of 450 bars. ``tail_seed`` changes only bars of the test period."""
     for number in range(3):
-        closes = random_walk(400, number) + random_walk(50, 10 + number + tail_seed)
+        closes = random_walk(450 - tail_bars, number)
+        closes += random_walk(tail_bars, 10 + number + tail_seed)
         text = csv_file(np.random.default_rng(number), closes) + "not,a,bar\n"
         (folder / f"S{number}_daily.csv").write_text(text)
     return str(folder)
@@ -78,12 +79,26 @@ def test_the_test_period_affects_neither_tuning_nor_the_model(spark, study, tmp_
         pd.testing.assert_frame_equal(one.sort_index(), two.sort_index())
 
 
-def test_a_forecast_study_calls_from_the_newest_bar(spark, downloads, tmp_path):
+def test_a_forecast_study_is_blind_to_every_test_price_and_leaves_no_old_backtest(spark, tmp_path):
     design = StudyDesign(horizon=1, features=("rsi", "co_ratio"), grid=SMALL_GRID, n_folds=2)
-    summary = run_study(spark, downloads, str(tmp_path), False, design).first()
-    assert (summary.horizon, summary.n_rows) == (1, 1200)
-    assert set(summary.top_features) == {"rsi", "co_ratio"}
-    assert list(pd.read_parquet(tmp_path / "latest_calls").date) == [day(449)] * 3
+    output, learned = tmp_path / "out", []
+    (tmp_path / "in").mkdir()
+    for tail_seed, backtest in ((0, True), (5, False)):
+        downloads = write_downloads(tmp_path / "in", tail_seed, tail_bars=81)
+        summary = run_study(spark, downloads, str(output), backtest, design).first()
+        assert summary[:6] == (1, 1200, 957, 3, day(450 - 81), 240) and summary.n_calls == 3
+        assert set(summary.top_features) == {"rsi", "co_ratio"}
+        for name in ("calls", "latest_calls"):
+            assert list(pd.read_parquet(output / name).date) == [day(449)] * 3
+        totals = pd.read_parquet(output / "backtest_totals")
+        mean = totals.strategy_pct.mean() if backtest else None
+        assert summary.mean_strategy_pct == pytest.approx(mean) and len(totals) == 3 * backtest
+        assert len(pd.read_parquet(output / "equity_curves")) == 240 * backtest
+        assert set(pd.read_parquet(output / "fold_scores").train_rows) == {3 * 106, 3 * 212}
+        tables = ("fold_scores", "importances", "model/scaler")
+        learned.append([spark.read.parquet(str(output / name)).toArrow() for name in tables])
+    for one, other in zip(*learned, strict=True):
+        assert_same_rows(spark.createDataFrame(one), other)
 
 
 @pytest.fixture

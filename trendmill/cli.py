@@ -21,7 +21,7 @@ from trendmill.plans import (
     training,
 )
 from trendmill.runtime import build_session
-from trendmill.settings import N_FOLDS, UP_THRESHOLD
+from trendmill.settings import CANDIDATE_FEATURES, FEATURES, N_FOLDS, UP_THRESHOLD
 from trendmill.sources.csv_bars import read_downloads
 from trendmill.sources.results import ResultFolder
 from trendmill.sources.tables import read_daily_bars
@@ -48,6 +48,7 @@ _FEEDS = {
     "indicators": IndicatorFeed,
 }
 _FEEDS_WITH_HISTORY = {"scores": ScoreFeed, "calls": CallFeed}
+_SWEEP_SECONDS = 60
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -98,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--horizon", type=int, default=0, help="0: same day; 1: next day")
     whole.add_argument("--threshold", type=float, default=UP_THRESHOLD)
     whole.add_argument("--folds", type=int, default=N_FOLDS)
+    whole.add_argument("--features", nargs="+", choices=CANDIDATE_FEATURES, default=FEATURES)
 
     score = commands.add_parser("score", help="score a folder of CSV files with a saved model")
     score.set_defaults(action=_score)
@@ -127,7 +129,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _study(spark: SparkSession, options: argparse.Namespace) -> None:
-    design = study.StudyDesign(options.threshold, options.horizon, n_folds=options.folds)
+    design = study.StudyDesign(
+        options.threshold, options.horizon, options.features, n_folds=options.folds
+    )
     summary = study.run_study(
         spark, options.input_dir, options.output_dir, options.backtest, design
     )
@@ -146,5 +150,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         history = read_daily_bars(spark, options.data_dir)
         feed = _FEEDS_WITH_HISTORY[options.feed](spark, history, options.store_dir)
-    feed.start(options.inbox, options.every, options.files_per_batch).awaitTermination()
+    query = feed.start(options.inbox, options.every, options.files_per_batch)
+    while not query.awaitTermination(_SWEEP_SECONDS):
+        feed.sweep(options.inbox)
     feed.result().show()

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 # Every level of every tree is a Spark job, so a task needs enough rows to be worth starting.
 _FEWEST_ROWS_PER_TASK = 20_000
 _MOST_ROWS_PER_TASK = 1_000_000
+_FEWEST_TASKS, _USUAL_TASKS = 2, 256
 
 _SCALER_SCHEMA = "position int, feature string, mean double, scale double"
 
@@ -86,8 +87,9 @@ class DirectionModel:
 class TrainingSet:
     """Labelled rows, scaled and laid out once for any number of fits.
 
-    MLlib samples by position. The rows are therefore placed by their content and checkpointed, so
-    the same rows give the same model, in any input order and after the loss of an executor.
+    MLlib samples by position. The rows are therefore placed by their number and content alone, and
+    checkpointed. So the same rows give the same model in any input order, on any cluster and after
+    the loss of an executor.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = "target"):
@@ -96,7 +98,7 @@ class TrainingSet:
             raise NoTrainingRowsError("There are no training rows. Are the series long enough?")
         self.scaler = Scaler.fit(rows, features)
         place = F.xxhash64(*features, label)
-        placed = rows.repartition(self._task_count(rows.sparkSession), place)
+        placed = rows.repartition(self._task_count(), place)
         self._points = checkpoint(
             placed.sortWithinPartitions(place).select(
                 self.scaler.vector().alias("all_features"), F.col(label).alias("label")
@@ -125,10 +127,10 @@ class TrainingSet:
         trees = _with_private_columns(learner).fit(slicer.transform(self._points))
         return DirectionModel(scaler, trees)
 
-    def _task_count(self, spark: SparkSession) -> int:
+    def _task_count(self) -> int:
         worthwhile = math.ceil(self.n_rows / _FEWEST_ROWS_PER_TASK)
         needed = math.ceil(self.n_rows / _MOST_ROWS_PER_TASK)
-        return max(needed, min(worthwhile, spark.sparkContext.defaultParallelism))
+        return max(needed, min(worthwhile, _USUAL_TASKS), _FEWEST_TASKS)
 
 
 def fit_classifier(

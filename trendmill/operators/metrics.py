@@ -6,7 +6,7 @@ report on, such as models or months; without it there is one result for all rows
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendmill.functions.entropy import entropy, split_entropy, split_gain
@@ -37,6 +37,22 @@ def label_entropy(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return class_counts(rows, by).select(*by, "n_rows", "up_rows", mix.alias("entropy"))
 
 
+def split_information(rows: DataFrame, label: str, split: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``entropy`` of a label, its ``child_entropy`` once ``split`` is known, and the ``gain``.
+
+    Both columns may have any number of classes, and null is one of them.
+    """
+    cells, n = rows.groupBy(*by, label, split).count(), F.col("count")
+
+    def total(*columns: str) -> Column:
+        return F.sum(n).over(Window.partitionBy(*by, *columns))
+
+    bits = {"entropy": F.log2(total() / total(label)), "child_entropy": F.log2(total(split) / n)}
+    means = [(F.sum(n * F.col(name)) / F.sum(n)).alias(name) for name in bits]
+    gain = F.greatest(F.col("entropy") - F.col("child_entropy"), F.lit(0.0))
+    return cells.withColumns(bits).groupBy(*by).agg(*means).withColumn("gain", gain)
+
+
 def confusion_matrix(
     scored: DataFrame, by: Sequence[str] = (), cutoff: float = CALL_CUTOFF
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Time-ordered training, test and validation periods.
 
 Cuts fall between dates and are the same for all symbols. For one symbol that is a cut by row
-position; for many it keeps one symbol's future out of the training rows of another.
+position; for many it keeps one symbol's future out of the training rows of another. If the
+rows have a ``label_date``, those whose label is not known before a cut do not train.
 """
 
 from dataclasses import dataclass
@@ -63,6 +64,12 @@ class Period:
         """Whether a row's date lies in this period."""
         return F.col("date").between(self.first, self.last) if self.days else F.lit(False)
 
+    def known_at_start(self, rows: DataFrame) -> DataFrame:
+        """Earlier rows, without those that a price of this period or a later one labels."""
+        if "label_date" not in rows.columns or not self.days:
+            return rows
+        return rows.where(F.col("label_date") < self.first)
+
     def split(self, train_share: float = TRAIN_SHARE) -> tuple["Period", "Period"]:
         """The earliest ``train_share`` of the dates, rounded down, and the rest."""
         cut = int(len(self.days) * train_share)
@@ -90,6 +97,10 @@ class Fold(NamedTuple):
     train: Period
     valid: Period
 
+    def training_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows that this fold may learn from."""
+        return self.valid.known_at_start(rows.where(self.train.covers()))
+
 
 class TimeSplit:
     """Labelled rows, cut into a training side and a later test side.
@@ -101,21 +112,31 @@ class TimeSplit:
         self.rows = rows
         self.period = Period.of(rows)
         self.train_period, self.test_period = self.period.split(train_share)
+        if "label_date" in rows.columns:
+            self.train_period = Period.of(self.train)
 
     @property
     def train(self) -> DataFrame:
         """The rows of the training side."""
-        return self.rows.where(self.train_period.covers())
+        return self.test_period.known_at_start(self.rows.where(self.train_period.covers()))
 
     @property
     def test(self) -> DataFrame:
         """The rows of the test side."""
         return self.rows.where(self.test_period.covers())
 
+    def folds(self, n_folds: int = N_FOLDS) -> list[Fold]:
+        """The folds of :attr:`train`, each counting only the rows that it may learn from."""
+        folds = self.train_period.folds(n_folds)
+        if "label_date" not in self.rows.columns:
+            return folds
+        return [fold._replace(train=Period.of(fold.training_rows(self.train))) for fold in folds]
+
     def tagged(self) -> DataFrame:
-        """All rows, with their side in ``split``."""
+        """All rows that train or test, with their side in ``split``."""
         side = F.when(self.train_period.covers(), "train").otherwise("test")
-        return self.rows.withColumn("split", side)
+        rows = self.train.union(self.test) if "label_date" in self.rows.columns else self.rows
+        return rows.withColumn("split", side)
 
     def summary(self) -> DataFrame:
         """The period, size and class mix of each side that has rows."""

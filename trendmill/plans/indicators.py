@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from trendmill.functions import indicators
 from trendmill.functions.labels import up_move
+from trendmill.functions.series import DAILY
 from trendmill.operators.features import drop_newest, with_features, with_labels
 from trendmill.operators.indicators import with_indicators, with_price_changes
-from trendmill.operators.metrics import class_counts, label_entropy
+from trendmill.operators.metrics import class_counts, label_entropy, split_information
 from trendmill.operators.smoothing import with_exponential_averages, with_macd
-from trendmill.settings import FEATURES
+from trendmill.runtime import materialize
+from trendmill.settings import FEATURES, UP_THRESHOLD
 from trendmill.sources.tables import read_daily_bars
 
 
@@ -48,6 +50,19 @@ def partition_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_entropy(rows.withColumn("year", F.year("date")), ["symbol", "year"])
 
 
+def multiclass_entropy(
+    spark: SparkSession, data_dir: str, threshold: float = UP_THRESHOLD
+) -> DataFrame:
+    """Measure the mix of up, sideways and down days, and how much the day before explains of it."""
+    move = F.when(F.col("ret") > threshold, "up").when(F.col("ret") < -threshold, "down")
+    rows = direction_labels(spark, data_dir).withColumn("move", move.otherwise("sideways"))
+    rows = materialize(rows.select("symbol", "move", DAILY.lag("move").alias("before")).dropna())
+    moves = ("up", "sideways", "down")
+    counts = [F.count_if(F.col("move") == name).alias(f"{name}_rows") for name in moves]
+    sizes = rows.groupBy("symbol").agg(F.count("*").alias("n_rows"), *counts)
+    return sizes.join(split_information(rows, "move", "before", ["symbol"]), "symbol")
+
+
 def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each day's change, gain and loss, and the 14-day RSI."""
     rows = with_indicators(read_daily_bars(spark, data_dir), indicators.relative_strength)

@@ -71,3 +71,21 @@ SELECT symbol, year(t)::INTEGER AS year, count(*) AS n_rows, sum(target)::BIGINT
     {entropy("sum(target)", "count(*)")} AS entropy
 FROM returns WHERE NOT is_newest GROUP BY symbol, year(t)""",
 )
+
+THREE_CLASS_ENTROPY = f"""
+WITH moves AS (
+    SELECT symbol, date, CASE WHEN ret > 0.0025 THEN 1 WHEN ret < -0.0025 THEN -1 ELSE 0 END AS move
+    FROM ({DIRECTION_LABELS})
+), steps AS (
+    SELECT symbol, move, lag(move) OVER (PARTITION BY symbol ORDER BY date) AS earlier
+    FROM moves QUALIFY earlier IS NOT NULL
+), children AS (
+    SELECT symbol, sum(n * mix) / sum(n) AS child_entropy
+    FROM (SELECT symbol, count(*) AS n, entropy(move) AS mix FROM steps GROUP BY symbol, earlier)
+    GROUP BY symbol
+)
+SELECT symbol, count(*) AS n_rows, count(*) FILTER (move = 1) AS up_rows,
+    count(*) FILTER (move = 0) AS sideways_rows, count(*) FILTER (move = -1) AS down_rows,
+    entropy(move) AS entropy, child_entropy, greatest(entropy(move) - child_entropy, 0) AS gain
+FROM steps JOIN children USING (symbol) GROUP BY symbol, child_entropy
+"""

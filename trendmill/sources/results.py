@@ -38,6 +38,14 @@ class ResultFolder:
         """Where the named table lies."""
         return f"{self.root}/{name}"
 
+    def has(self, name: str) -> bool:
+        """Whether a job has written the named table here."""
+        return path_exists(self.spark, self.path(f"_tables/{name}"))
+
+    def read(self, name: str) -> DataFrame:
+        """A Parquet table that was saved here."""
+        return self.spark.read.parquet(self.path(name))
+
     def claim(self, name: str) -> str:
         """Reserve a table's place for writing. A folder that no job has written is refused."""
         marker = self.path(f"_tables/{name}")
