@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendmill.runtime import small_table
 
 # Names that the operators use inside, and one that needs quoting.
-CLASHING = ["words", "size", "row", "seed", "kind", "score", "ids", "turns", "features", "_0", "a.b"]
+CLASHING = "words size row seed kind score ids turns features _0 a.b".split()
 
 
 def documents(spark, texts, ids=None):

@@ -40,7 +40,8 @@ def test_any_text_is_encoded_as_the_library_does(vocabulary, library, pieces):
 def test_odd_and_very_long_texts_round_trip(spark, vocabulary, library):
     texts = [None, "", "a" * 256, "a" * 257, "=" * 200_000, "".join(random_words(0, 20_000))]
     texts += ["日本語" * 500, " ".join(random_words(1, 250_000)), "twice", "twice"]
-    found = by_id(with_decoded_text(with_token_ids(documents(spark, texts), vocabulary), vocabulary))
+    encoded = with_token_ids(documents(spark, texts), vocabulary)
+    found = by_id(with_decoded_text(encoded, vocabulary))
     for number, text in enumerate(texts):
         assert found[number].ids == library.encode(text or "", add_special_tokens=False).ids
         assert found[number].decoded == (text or "") and found[number].words == "extra"

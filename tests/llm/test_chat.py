@@ -36,7 +36,7 @@ RECORDS = [
         EXCHANGE,
     ),
     (
-        {"messages": [{"role": "user", "content": [{"text": "q"}]}, {"role": None, "content": "a"}]},
+        {"messages": [{"role": "user", "content": [{"text": "q"}]}, {"content": "a"}]},
         "messages",
         [("user", "q"), ("", "a")],
     ),
@@ -62,9 +62,9 @@ def conversations(spark, all_turns):
 
 
 def test_fingerprints_select_the_layouts(spark):
-    converted = with_turns(records(spark, [json.dumps(one[0]) for one in RECORDS] + [None, "{", ""]))
+    converted = with_turns(records(spark, [json.dumps(r[0]) for r in RECORDS] + [None, "{", ""]))
     rows = converted.collect()
-    assert [(row.layout, row.turns) for row in rows] == [r[1:] for r in RECORDS] + [(None, None)] * 3
+    assert [(r.layout, r.turns) for r in rows] == [r[1:] for r in RECORDS] + [(None, None)] * 3
     assert rows[0].fingerprint == rows[1].fingerprint != rows[2].fingerprint
     assert rows[0]["a.b"] == "extra"
     assert_runs_no_python(with_formatted_text(converted))

@@ -48,7 +48,8 @@ def drifting_texts():
     texts += [passage + random_words(seed, draw.randint(0, 30)) for seed in range(10, 50)]
     for seed in range(50, 56):
         texts.append(random_words(seed, 70))
-        texts += [texts.append(edited(texts[-1], draw, 1)) or texts[-1] for _ in range(12)]
+        for _ in range(12):
+            texts += [edited(texts[-1], draw, 1)] * 2
     texts += [long, edited(long, draw, 500), edited(long, draw, 1500)]
     texts = [" ".join(words) for words in texts]
     texts += [None, None, "", " \t\n", "a b", "A\tB ", "É b", "é b", "a b", "a a a a a a a"]
@@ -68,11 +69,12 @@ def small_vocabulary_texts():
 def test_links_and_components_equal_brute_force(spark, texts, width, percent):
     sets = [shingles(text, width) for text in texts]
     first = [sets.index(one) if one else number for number, one in enumerate(sets)]
-    expected = {
-        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
-        for a, b in combinations(sorted(set(first)), 2)
-        if sets[a] and (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))
-    }
+    expected = {}
+    for a, b in combinations(sorted(set(first)), 2):
+        overlap = len(sets[a] & sets[b])
+        union = len(sets[a]) + len(sets[b]) - overlap
+        if overlap and 100 * overlap >= percent * union:
+            expected[a, b] = overlap / union
     join = JaccardJoin(documents(spark, texts), width, percent)
     assert {(a, b): value for a, b, value in join.links().collect()} == expected
     assert {row.doc_id: row.set_id for row in join.membership().collect()} == dict(enumerate(first))
@@ -91,7 +93,7 @@ def test_a_large_group_of_near_copies_is_one_family_and_derives_no_pairs(spark):
 
 
 def test_dropping_keeps_all_columns_and_copes_with_null_and_repeated_ids(spark):
-    texts = ["same text", "same text", "same text", "same text", "other", "one of two texts here too"]
+    texts = ["same text"] * 4 + ["other", "one of two texts here too"]
     docs = documents(spark, texts, [2, 2, 1, None, 3, 3])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

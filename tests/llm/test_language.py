@@ -68,7 +68,8 @@ def test_the_filter_rejects_letterless_undecided_and_unwanted_texts(spark, model
 def test_an_empty_table_teaches_no_language(spark, model):
     empty = small_table(spark, [], "text string, lang string")
     assert with_languages(empty, model).count() == 0
-    assert with_languages(documents(spark, ["abc"]), fit_languages(empty)).first().lang_pred == "und"
+    blank = fit_languages(empty)
+    assert with_languages(documents(spark, ["abc"]), blank).first().lang_pred == "und"
 
 
 def test_held_out_accuracy(spark, data_dir):

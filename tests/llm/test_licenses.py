@@ -11,6 +11,7 @@ from trendmill.llm.licenses import NoticeScanner, with_license_notices
 
 PHRASE = "general public license"
 SCANNER = NoticeScanner({PHRASE: "gpl"}, characters_per_edit=8)
+EDITS = st.tuples(st.integers(0, 22), st.integers(0, 1), st.text("elx ", max_size=1))
 
 
 def edit_distance(left, right):
@@ -23,7 +24,7 @@ def edit_distance(left, right):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.tuples(st.integers(0, 22), st.integers(0, 1), st.text("elx ", max_size=1)), max_size=4))
+@given(st.lists(EDITS, max_size=4))
 def test_a_notice_is_found_exactly_when_few_enough_edits_explain_it(edits):
     damaged = PHRASE
     for place, removed, added in edits:

@@ -12,7 +12,7 @@ pytestmark = pytest.mark.usefixtures("merged_partitions")
 
 
 def write_corpus(spark, folder, texts, items):
-    records = [(n, text, "en" if n else None, text and len(text) or 0) for n, text in enumerate(texts)]
+    records = [(n, text, "en" if n else None, len(text or "")) for n, text in enumerate(texts)]
     schema = "doc_id bigint, text string, lang string, n_chars bigint"
     docs = with_clashes(small_table(spark, records, schema))
     docs.write.parquet(f"{folder}/documents.parquet")

@@ -18,13 +18,13 @@ from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trendmill.folders import full_path, make_folder, path_exists
+from trendmill.kernels.files import reading, writing
 from trendmill.llm.archive_records import (
     ArcRecord,
     arc_records,
@@ -60,7 +60,7 @@ def convert_arc_folder(
     min_revisit_bytes: int = 0,
     precedence: Column | None = None,
 ) -> Conversion:
-    """Convert all ``.arc`` and ``.arc.gz`` files below ``arc_dir`` into the new folder ``warc_dir``.
+    """Convert all ``.arc`` and ``.arc.gz`` files below ``arc_dir`` into a new ``warc_dir``.
 
     Of the responses with equal payloads of at least ``min_revisit_bytes``, empty ones included, the
     first stays a response and the others revisit it. The order is by ``precedence``, an expression
@@ -138,16 +138,11 @@ def _expand(rows: DataFrame, produce: Callable[..., Iterator[dict]], fields: str
     return rows.mapInArrow(run, fields)
 
 
-def _locate(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe="/:@"))
-
-
 @contextmanager
-def _reading(location: str) -> Iterator[BinaryIO]:
-    file_system, path = _locate(location)
-    with file_system.open_input_stream(path, compression=None) as raw:
+def _unpacked(location: str) -> Iterator[BinaryIO]:
+    with reading(location) as raw:
         stream = io.BufferedReader(raw, 1 << 20)
-        yield gzip.GzipFile(fileobj=stream, mode="rb") if path.endswith(".gz") else stream
+        yield gzip.GzipFile(fileobj=stream, mode="rb") if location.endswith(".gz") else stream
 
 
 def _record_id(*parts: object) -> str:
@@ -169,7 +164,7 @@ def _describe(name: str, record: ArcRecord) -> dict:
 
 
 def _catalogue(root: str, source: str) -> Iterator[dict]:
-    with _reading(source) as stream:
+    with _unpacked(source) as stream:
         for record in arc_records(stream):
             place = {"source": source, "offset": record.offset, "error": record.error}
             yield place if record.error else place | _describe(source.removeprefix(root), record)
@@ -220,7 +215,7 @@ def _convert(root: str, folder: str, source: str, revisits: list[dict] | None) -
     file_name = f"{hashlib.sha1(name.encode()).hexdigest()[:16]}-{stem[:160]}.warc.gz"
     originals = {one["offset"]: one["original"] for one in revisits or ()}
     target, n_records = f"{folder}/{file_name}", 0
-    with _reading(source) as stream, writing(target) as out:
+    with _unpacked(source) as stream, writing(target) as out:
         for record in arc_records(stream):
             if record.error:
                 continue
@@ -232,18 +227,8 @@ def _convert(root: str, folder: str, source: str, revisits: list[dict] | None) -
     yield {"source": source, "target": target, "n_records": n_records, "n_revisits": len(originals)}
 
 
-@contextmanager
-def writing(location: str) -> Iterator[BinaryIO]:
-    """Write a file under a hidden name, and give it its own only when it is complete."""
-    file_system, path = _locate(location)
-    draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}.open"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    file_system.move(draft, path)
-
-
 def _read_warc(payloads: bool, source: str) -> Iterator[dict]:
-    with _reading(source) as stream:
+    with _unpacked(source) as stream:
         for fields, block in warc_records(stream):
             claimed = fields.get("warc-block-digest", "")
             if re.fullmatch("sha1:[A-Z2-7]{32}", claimed) and claimed != digest(block):

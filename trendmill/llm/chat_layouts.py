@@ -186,7 +186,8 @@ def _turn(value: Column, turn: Turn) -> Column:
     if turn.role_field:
         role = F.try_variant_get(value, f"$.{turn.role_field}", "string")
     texts = F.concat(*(_texts(value, path) for path in turn.texts))
-    return F.struct(role.alias("role"), F.array_join(F.array_remove(texts, ""), "\n\n").alias("text"))
+    text = F.array_join(F.array_remove(texts, ""), "\n\n")
+    return F.struct(role.alias("role"), text.alias("text"))
 
 
 def _texts(value: Column, path: str) -> Column:

@@ -21,7 +21,7 @@ from trendmill.runtime import materialize
 _UNSPACED = r"ぁ-ヺ㐀-鿿"
 _WORD = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 
-# The Bloom filter of the benchmark's seeds has at most this many rows of 64 bits, for any benchmark.
+# The Bloom filter of any benchmark's seeds has at most this many rows of 64 bits.
 FILTER_ROWS = 1 << 22
 
 
@@ -52,7 +52,7 @@ class OverlapRule:
 
     def placements(self) -> list[tuple[str, int]]:
         """Every mask at every shift that keeps it inside a window."""
-        return [(mask, shift) for mask in self.masks for shift in range(self.window - len(mask) + 1)]
+        return [(mask, by) for mask in self.masks for by in range(self.window - len(mask) + 1)]
 
 
 def benchmark_overlaps(
@@ -112,7 +112,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
     """The unchanged rows of ``docs`` that have none of the :func:`benchmark_overlaps`."""
-    leaks = broadcast_if_small(benchmark_overlaps(docs, benchmark, rule).select("doc_id").distinct())
+    overlaps = benchmark_overlaps(docs, benchmark, rule)
+    leaks = broadcast_if_small(overlaps.select("doc_id").distinct())
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]), "left_anti")
 
 
@@ -163,9 +164,10 @@ def _document_hits(docs: DataFrame, seeds: DataFrame, rule: OverlapRule) -> Data
         "*", F.posexplode_outer("words").alias("place", "word")
     )
     at_place = F.array(*(_seed("words", F.col("place"), mask) for mask in rule.masks))
+    passes = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits)
     return (
         places.withColumn("seed", F.explode(at_place))
-        .join(F.broadcast(bloom), (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits))
+        .join(F.broadcast(bloom), passes)
         .withColumns({"context": context, "context_start": context_start})
         .select("doc_id", "place", "seed", "context", "context_start")
     )

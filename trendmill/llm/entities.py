@@ -47,7 +47,8 @@ _KEY_PREFIX = "AKIA|gh[pos]_|sk-|xox[bp]-"
 # Where two kinds match at one place, the earlier one counts.
 KINDS = {
     "email": Kind(
-        rf"{SYMBOL}[\p{{L}}\p{{N}}._%+-]{{0,255}}+@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,9}}\p{{L}}{{2,24}}",
+        rf"{SYMBOL}[\p{{L}}\p{{N}}._%+-]{{0,255}}+@"
+        rf"(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,9}}\p{{L}}{{2,24}}",
         kept_end=r"\.\p{L}+",
     ),
     "ipv4": Kind(rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", after=r"(?=\d)(?<!\d\.)"),
@@ -76,7 +77,9 @@ KINDS = {
         # Russian and Greek endings, which show the bearer's gender.
         kept_end="[оеё]ва?|ина?|ск(?:ий|ая)|[αεηιουάέήίόύ]{1,2}ς?",
     ),
-    "access_key": Kind(rf"(?:{_KEY_PREFIX})(?=[\w-]{{0,64}}\d)[\w-]{{16,}}+", kept_start=_KEY_PREFIX),
+    "access_key": Kind(
+        rf"(?:{_KEY_PREFIX})(?=[\w-]{{0,64}}\d)[\w-]{{16,}}+", kept_start=_KEY_PREFIX
+    ),
     "secret": Kind(
         r"(?=[\w+/-]{0,64}\d)[\w+/-]{16,}+",
         after=r"""(?=[\w+/-]{16})(?<=(?i:token|secret|key|password)["']? ?[:=] ?["']?|Bearer )""",

@@ -93,7 +93,7 @@ class JaccardJoin:
         return 100 * F.col("overlap") >= self._percent * union
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        """Add the ``overlap`` of ``set_id`` with ``leader``, and what it ``added`` and ``removed``."""
+        """Add each set's ``overlap`` with ``leader``, and what it ``added`` and ``removed``."""
         sets = self._sets.select("set_id", "size", "elements")
         leaders = sets.toDF("leader", "leader_size", "leader_elements")
         both = spread_join(spread_join(pairs, sets, ["set_id"]), leaders, ["leader"])

@@ -135,7 +135,8 @@ def keep_identified(
     names = ["text" if name == "text" else f"_{place}" for place, name in enumerate(docs.columns)]
     wanted = F.col("lang_pred").isin(list(languages or model.languages))
     accepted = wanted & (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return with_languages(docs.toDF(*names), model).where(accepted).select(names).toDF(*docs.columns)
+    kept = with_languages(docs.toDF(*names), model).where(accepted)
+    return kept.select(names).toDF(*docs.columns)
 
 
 @cache

@@ -115,7 +115,8 @@ class NoticeScanner:
         for start, phrase, end, edits in _without_echoes(matches):
             word, counted = word + folded.count(" ", counted, start), start
             last = word + folded.count(" ", start, end) - 1
-            found.append((self._labels[phrase], phrase, word, spans[word][0], spans[last][1], edits))
+            span = spans[word][0], spans[last][1]
+            found.append((self._labels[phrase], phrase, word, *span, edits))
         return len(words), found
 
     def _verify(self, folded: str, phrase: str, start: int) -> tuple | None:

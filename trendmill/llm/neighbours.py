@@ -64,11 +64,8 @@ class PermutationIndex:
         postings = self._with_order(self.vectors).select(
             "shard", "vec_id", F.posexplode("order").alias("position", "pivot")
         )
-        self.inverted_files = materialize(
-            postings.groupBy("shard", "pivot")
-            .agg(F.collect_list(F.struct("vec_id", F.col("position").cast("short"))).alias("posted"))
-            .select("shard", "pivot", "posted")
-        )
+        posted = F.collect_list(F.struct("vec_id", F.col("position").cast("short"))).alias("posted")
+        self.inverted_files = materialize(postings.groupBy("shard", "pivot").agg(posted))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """The nearest found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -84,7 +81,8 @@ class PermutationIndex:
         rows = rows.unionByName(asking, allowMissingColumns=True)
         files = self.inverted_files.withColumn("block", _each(blocks))
         search_cell = partial(_search_cell, self.design, self.pivots.shape[1], self.rerank_share)
-        found = (files.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block"))).applyInArrow(
+        cells = files.groupBy("shard", "block").cogroup(rows.groupBy("shard", "block"))
+        found = cells.applyInArrow(
             lambda files, rows: search_cell(files, rows),
             "query_id bigint, vec_id bigint, score double",
         )

@@ -108,7 +108,8 @@ class ShingledCorpus:
             .groupBy("holder")
             .agg(F.count("*").alias("own"))
         )
-        sets = self.distinct.where(F.col("size") > 0).select("*", holder).join(own, "holder", "left")
+        sets = self.distinct.where(F.col("size") > 0).select("*", holder)
+        sets = sets.join(own, "holder", "left")
         shared = F.col("size") - F.coalesce("own", F.lit(0))
         chosen = sets.where(100 * shared >= percent * F.col("size")).select(
             F.col("set_id").alias("doc_id"), F.col("digest").alias("chosen_digest")

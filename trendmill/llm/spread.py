@@ -26,7 +26,7 @@ def spread_join(
     if left_rows:
         sizes = right.select(*keys, F.col(left_rows).alias("_left"), F.lit(1).alias("_right"))
     else:
-        sides = [rows.select(*keys, F.lit(n).alias("_side")) for n, rows in enumerate([left, right])]
+        sides = [one.select(*keys, F.lit(n).alias("_side")) for n, one in enumerate([left, right])]
         sizes = (sides[0].unionByName(sides[1]).groupBy(keys)).agg(
             F.count_if(F.col("_side") == 0).alias("_left"), F.sum("_side").alias("_right")
         )

@@ -1,8 +1,8 @@
 """Replacing personal data by keyed surrogates that look like the real thing.
 
-Every distinct entity of the corpus draws a surrogate of its own kind, script and format from a keyed
-hash. A draw that equals a real entity or another entity's surrogate is drawn again. So mentions of
-one entity stay alike in all documents, and different entities stay different.
+Every distinct entity of the corpus draws a surrogate of its own kind, script and format from a
+keyed hash. A draw that equals a real entity or another entity's surrogate is drawn again. So
+mentions of one entity stay alike in all documents, and different entities stay different.
 """
 
 import hashlib
@@ -109,7 +109,8 @@ def _replacements(mentions: DataFrame, key: str) -> DataFrame:
         .when(kind == "ipv4", surrogate)
         .otherwise(_interleave(F.split("body", SYMBOL), symbols))
     )
-    drawn = drawn.select("row", "place", "kind", F.concat("head", body, "tail").alias("replacement"))
+    replacement = F.concat("head", body, "tail").alias("replacement")
+    drawn = drawn.select("row", "place", "kind", replacement)
     given = mentions.where(kind == "given_name")
     return drawn.union(given.select("row", "place", "kind", _given_name_map(key)[F.col("mention")]))
 

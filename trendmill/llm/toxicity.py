@@ -110,7 +110,7 @@ class Panel:
         return found.withColumns(hits).withColumns(matches).withColumn("votes", sum(bits))
 
     def features(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``votes`` and ``features``, its word frequencies and voters' marks."""
+        """Per row: ``doc_id``, ``votes`` and ``features``: word frequencies and the votes."""
         marks = {voter.name: voter.fires.cast("double") for voter in self.voters()}
         steps = [
             HashingTF(inputCol="words", outputCol="counts", numFeatures=_WORD_BUCKETS),
