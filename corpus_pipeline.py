@@ -49,7 +49,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     columns = {name: F.col("others")[name] for name in others} | {"text": F.col("text")}
     if "n_chars" in columns:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.col("n_entities") > 0, recounted).otherwise(columns["n_chars"])
+        changed = F.col("n_entities") > 0
+        columns["n_chars"] = F.when(changed, recounted).otherwise(columns["n_chars"])
     return masked.select(*(columns[name].alias(name) for name in docs.columns))
 
 
