@@ -6,6 +6,8 @@ they become one weighted element. Two near copies thus shrink from hundreds of s
 elements.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 
@@ -13,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendmill.llm.batches import as_lists, offsets_of, with_computed
@@ -26,6 +28,7 @@ _WEIGHT_BITS = 8
 _HEAVIEST = (1 << _WEIGHT_BITS) - 1
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def with_shingles(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
@@ -76,7 +79,8 @@ class ShingledCorpus:
         """
         later = Window.partitionBy("set_id").orderBy(F.desc("frequency"), F.desc("element"))
         remaining = F.sum("weight").over(later.rowsBetween(Window.unboundedPreceding, 0))
-        elements = self._elements(self._linkable(percent)).withColumn("remaining", remaining)
+        with _shuffles_released(self._docs.sparkSession):
+            elements = self._elements(self._linkable(percent)).withColumn("remaining", remaining)
         reach = F.expr(f"remaining * {100 + percent} DIV {percent} - size").alias("reach")
         in_prefix = 100 * F.col("remaining") >= percent * F.col("size")
         rank = F.struct(
@@ -140,6 +144,17 @@ class ShingledCorpus:
         return bundles.select("set_id", "size", "frequency", "weight", element.alias("element"))
 
 
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free each query's shuffle files as it ends, for steps whose results are stored."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _shingle_sets(texts: pa.Array, width: int, share: float) -> list[pa.Array]:
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     is_word = pc.binary_length(pieces.values).to_numpy() > 0
