@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.odd_tables import csv_file
-from tests.support import day, pairwise_auc, random_walk
+from tests.support import assert_same_rows, day, pairwise_auc, random_walk
 from trendmill import cli
 from trendmill.plans.study import StudyDesign, run_study
 
