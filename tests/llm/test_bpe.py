@@ -3,6 +3,7 @@
 import hashlib
 import os
 import struct
+import sys
 
 import pyarrow as pa
 import pytest
@@ -29,7 +30,7 @@ def library():
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from(PIECES) | st.text(st.characters(max_codepoint=0x52F))))
+@given(st.lists(st.sampled_from(PIECES) | st.text()))
 def test_any_text_is_encoded_as_the_library_does(vocabulary, library, pieces):
     text = "".join(pieces)
     ids = vocabulary.encode(pa.array([text]))
@@ -37,6 +38,15 @@ def test_any_text_is_encoded_as_the_library_does(vocabulary, library, pieces):
     assert vocabulary.decode(ids).to_pylist() == [text]
 
 
+def test_every_character_ends_a_word_where_the_library_does(vocabulary, library):
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE0200), sys.maxunicode]
+    # The apostrophe joins a symbol before it, but starts a new word after a letter or digit.
+    probes = [f"{chr(point)}'s" for point in points]
+    texts = ["".join(probes[start : start + 256]) for start in range(0, len(probes), 256)]
+    expected = [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_odd_and_very_long_texts_round_trip(spark, vocabulary, library):
     texts = [None, "", "a" * 256, "a" * 257, "=" * 200_000, "".join(random_words(0, 20_000))]
     texts += ["日本語" * 500, " ".join(random_words(1, 250_000)), "twice", "twice"]

@@ -8,8 +8,10 @@ it are refreshed. All distinct words with equally many parts take that step toge
 import hashlib
 import heapq
 import json
+import sys
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cache
 from itertools import count, pairwise
 
 import numpy as np
@@ -40,6 +42,7 @@ class Vocabulary:
     merged_ids: np.ndarray
     spellings: pa.LargeBinaryArray
     specials: Mapping[str, int]
+    word_pattern: str
 
     @classmethod
     def load(cls, path: str) -> "Vocabulary":
@@ -62,11 +65,12 @@ class Vocabulary:
             np.array([ids[left + right] for left, right in merges], np.int32),
             pa.array([spellings.get(n, b"") for n in range(max(spellings) + 1)], pa.large_binary()),
             specials,
+            _word_pattern(),
         )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        split_words = regex.compile(WORD_PATTERN).findall
+        split_words = regex.compile(self.word_pattern, regex.VERSION1).findall
         longest_first = sorted(self.specials, key=len, reverse=True)
         split_specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
         words, ends = [], [0]
@@ -188,6 +192,25 @@ def with_round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_computed(docs, "text", compute, "ids array<int>, ids_sha256 string, decoded string")
 
 
+@cache
+def _word_pattern() -> str:
+    """WORD_PATTERN, with only those letters and digits that Arrow knows too.
+
+    Arrow and the tokenizers library follow the same edition of Unicode. The regex package follows
+    a later one, and would take for letters what the library takes for symbols.
+    """
+    everything, pattern = "".join(map(chr, range(sys.maxunicode + 1))), WORD_PATTERN
+    classes = [(r"\p{L}", "a-zA-Z", pc.utf8_is_alpha), (r"\p{N}", "0-9", pc.utf8_is_numeric)]
+    for name, usual, is_known in classes:
+        members = pa.array(regex.findall(name, everything))
+        newer = np.array([*map(ord, members.filter(pc.invert(is_known(members))).to_pylist())])
+        if len(newer):
+            runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+            ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+            pattern = pattern.replace(name, f"[{usual}[{name}--[{ranges}]]]")
+    return pattern
+
+
 def _is_plain_byte_level(description: dict) -> bool:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
