@@ -93,10 +93,10 @@ class TrainingSet:
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str] = FEATURES, label: str = "target"):
-        self.n_rows = rows.count()
+        self.scaler = Scaler.fit(rows, features)
+        self.n_rows = self.scaler.n_rows
         if not self.n_rows:
             raise NoTrainingRowsError("There are no training rows. Are the series long enough?")
-        self.scaler = Scaler.fit(rows, features)
         place = F.xxhash64(*features, label)
         placed = rows.repartition(self._task_count(), place)
         self._points = checkpoint(
@@ -136,7 +136,7 @@ class TrainingSet:
 def fit_classifier(
     rows: DataFrame, features: Sequence[str] = FEATURES, settings: Boosting = Boosting()
 ) -> DirectionModel:
-    """Learn the scaling and ``target`` from ``rows``, which are read three times."""
+    """Learn the scaling and ``target`` from ``rows``, which are read twice."""
     return TrainingSet(rows, features).fit(settings)
 
 

@@ -1,7 +1,7 @@
 """Standardising features with statistics that were learned from other rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -27,18 +27,19 @@ class Scaler:
     """The mean and scale of each feature, in feature order.
 
     MLlib's ``StandardScaler`` divides by the sample deviation; this uses the population's.
+    ``n_rows`` is the number of rows that :meth:`fit` saw.
     """
 
     statistics: dict[str, tuple[float, float]]
+    n_rows: int = field(default=0, compare=False)
 
     @classmethod
     def fit(cls, rows: DataFrame, features: Sequence[str]) -> "Scaler":
         """Learn from ``rows``. Without any rows the scaler leaves values as they are."""
-        learned = {
-            row.feature: (row.mean, row.scale)
-            for row in scaling_statistics(rows, features).collect()
-        }
-        return cls({name: learned.get(name, (0.0, 1.0)) for name in features})
+        records = scaling_statistics(rows, features).collect()
+        learned = {row.feature: (row.mean, row.scale) for row in records}
+        n_rows = records[0].n_rows if records else 0
+        return cls({name: learned.get(name, (0.0, 1.0)) for name in features}, n_rows)
 
     @property
     def features(self) -> tuple[str, ...]:

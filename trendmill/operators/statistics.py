@@ -1,6 +1,6 @@
-"""Summaries of feature columns. Each is one aggregation, reduced map-side to a row per feature."""
+"""Summaries of feature columns. Each is one aggregation, reduced in the tasks that read."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,15 +18,18 @@ def feature_values(rows: DataFrame, features: Sequence[str], keep: Sequence[str]
 
 def feature_moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per feature: ``n_rows``, ``mean`` and the population ``variance``."""
-    return feature_values(rows, features).groupBy("feature").agg(*_moments())
+    return _per_feature(rows, features, _moments)
 
 
 def label_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """:func:`feature_moments` and the ``correlation`` with ``target``; null if one is constant."""
-    spread = F.sqrt(_variance("value")) * F.sqrt(_variance("target"))
-    pearson = F.try_divide(F.covar_pop("value", "target"), spread)
-    by_feature = feature_values(rows, features, ["target"]).groupBy("feature")
-    return by_feature.agg(*_moments(), clamp(pearson, -1, 1).alias("correlation"))
+
+    def summaries(name: str) -> list[Column]:
+        spread = F.sqrt(_variance(name)) * F.sqrt(_variance("target"))
+        pearson = F.try_divide(F.covar_pop(name, "target"), spread)
+        return [*_moments(name), clamp(pearson, -1, 1).alias("correlation")]
+
+    return _per_feature(rows, features, summaries)
 
 
 def approximate_percentiles(
@@ -48,11 +51,19 @@ def approximate_percentiles(
     )
 
 
-def _moments() -> list[Column]:
+def _per_feature(
+    rows: DataFrame, features: Sequence[str], summaries: Callable[[str], list[Column]]
+) -> DataFrame:
+    """Aggregate all features side by side, and turn only the result into a row per feature."""
+    wide = F.array(*(F.struct(F.lit(name).alias("feature"), *summaries(name)) for name in features))
+    return rows.agg(wide.alias("wide")).select(F.inline("wide")).where(F.col("n_rows") > 0)
+
+
+def _moments(name: str) -> list[Column]:
     return [
         F.count("*").alias("n_rows"),
-        F.when(_is_constant("value"), F.min("value")).otherwise(F.avg("value")).alias("mean"),
-        _variance("value").alias("variance"),
+        F.when(_is_constant(name), F.min(name)).otherwise(F.avg(name)).alias("mean"),
+        _variance(name).alias("variance"),
     ]
 
 

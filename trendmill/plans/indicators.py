@@ -69,14 +69,18 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("symbol", "date", "delta", "gain", "loss", "rsi")
 
 
-def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def exponential_averages(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Smooth each symbol's whole history of closes with spans 12 and 26."""
-    return with_exponential_averages(_closes(spark, data_dir))
+    return with_exponential_averages(_closes(spark, data_dir, symbols))
 
 
-def macd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def macd_lines(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None
+) -> DataFrame:
     """Compute the MACD line, its signal line and the histogram for every day."""
-    rows = with_macd(_closes(spark, data_dir))
+    rows = with_macd(_closes(spark, data_dir, symbols))
     return rows.select("symbol", "date", "macd_line", "macd_signal", "macd_hist")
 
 
@@ -110,5 +114,7 @@ def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("symbol", "date", "close", "ret", "vol_ma", *FEATURES)
 
 
-def _closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_daily_bars(spark, data_dir).select("symbol", "date", "close")
+def _closes(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None) -> DataFrame:
+    """Symbols are chosen here, since Spark cannot push a later filter through the smoothing."""
+    closes = read_daily_bars(spark, data_dir).select("symbol", "date", "close")
+    return closes if symbols is None else closes.where(F.col("symbol").isin(list(symbols)))
