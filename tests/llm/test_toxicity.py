@@ -48,6 +48,20 @@ def test_every_pattern_has_a_cue(spark):
     assert np.array_equal(hits, np.diag([1, 1, 2, 6]))
 
 
+def test_longer_texts_need_more_learned_terms_but_only_one_listed_insult(spark):
+    panel = Panel(learned_words=["zorg"])
+    texts = ["calm zorg", "zorg calm zorg", "calm " * 1000 + "zorg zorg", "calm " * 1000 + "idiot"]
+    rows = by_id(panel.count_hits(documents(spark, texts)).select("doc_id", "votes"))
+    names = [voter.name for voter in panel.voters()]
+    fired = [[name for bit, name in enumerate(names) if rows[n].votes >> bit & 1] for n in range(4)]
+    assert fired == [
+        ["any_learned_words"],
+        ["any_learned_words", "dense_learned_words"],
+        ["nothing_abusive"],
+        ["any_insult"],
+    ]
+
+
 def test_an_empty_corpus_gives_a_model_that_flags_nothing(spark):
     labels = small_table(spark, [(1, None), (None, 1), (2, 0), (2, 1)], "doc_id bigint, toxic int")
     model = fit_toxicity(documents(spark, []), labels)

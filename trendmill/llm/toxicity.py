@@ -50,8 +50,8 @@ SAMPLE_ROWS = 20_000
 
 # A lexicon is dense in a text with at least two hits, and one for this many words.
 _DENSE_WORDS = 150
-# A learned term needs this likelihood-ratio statistic and this share of toxic texts.
-_MIN_EVIDENCE = 16.0
+# A learned term needs this likelihood-ratio statistic (p = 0.001) and this share of toxic texts.
+_MIN_EVIDENCE = 10.8
 _MIN_PRECISION = 0.7
 _MOST_TERMS = 5_000
 _STEM_LETTERS = 4
@@ -80,14 +80,22 @@ class Panel:
         return built_in | {"learned_words": list(self.learned_words)}
 
     def voters(self) -> list[Voter]:
-        """The rules, in terms of the columns of :meth:`count_hits`."""
-        listed, voters = [*self._lexicons, "learned_stems"], []
-        enough = F.greatest(F.col("n_words") / _DENSE_WORDS, F.lit(2))
-        for name in listed:
-            voters.append(Voter(f"any_{name}", 1, F.col(name) > 0))
-            voters.append(Voter(f"dense_{name}", 1, F.col(name) >= enough))
+        """The rules, in terms of the columns of :meth:`count_hits`.
+
+        Any long text holds some learned term by chance, so the hits that such a list needs grow
+        with the square root of the text's length.
+        """
+        rate = F.col("n_words") / _DENSE_WORDS
+        present = {name: F.col(name) > 0 for name in LEXICONS}
+        for name in ("learned_words", "learned_stems"):
+            present[name] = F.col(name) >= F.greatest(F.sqrt(rate), F.lit(1))
+        voters = []
+        for name, is_present in present.items():
+            voters.append(Voter(f"any_{name}", 1, is_present))
+            voters.append(Voter(f"dense_{name}", 1, F.col(name) >= F.greatest(rate, F.lit(2))))
+        abusive = F.greatest(*present.values()) | (F.greatest(*PATTERNS) > 0)
         return [
-            Voter("nothing_abusive", 0, F.greatest(*listed, *PATTERNS) == 0),
+            Voter("nothing_abusive", 0, ~abusive),
             Voter("courteous", 0, F.col("courtesy") > 0),
             *voters,
             *(Voter(f"{name}_pattern", 1, F.col(name) > 0) for name in PATTERNS),
