@@ -26,6 +26,7 @@ MENTIONS = {
 }
 TEXTS = MENTIONS | {
     "again": "ANN.LEE7@MAIL.EXAMPLE.ORG 4111-1111-1111-1111 415.555.0123",
+    "lower": "to ann.lee@example.org, at abcd:ef::face or key: madeupfortestsonly7. ",
     "latin": "Mary Smith met John Smith and Dr. Jones; then Smith left.",
     "cyrillic": "Ольга Петрова Иван Петров почта@пример.рф",
     "greek": "Νίκος Παππάς Ελένη",
@@ -74,6 +75,10 @@ def test_one_entity_has_one_surrogate_in_any_spelling_and_document(rows):
     assert rows["long"].text == "word " * 200_000 + rows["ipv4"].text
 
 
+def test_mentions_that_begin_like_plain_words_are_found(rows):
+    assert (rows["lower"].n_entities, rows["lower"].entity_kinds) == (3, "email,ipv6,secret")
+
+
 def test_names_keep_gender_script_and_family(rows):
     form = r"(\w+) (\w+) met (\w+) \2 and Dr\. (\w+); then \2 left\."
     woman, family, man, doctor = re.fullmatch(form, rows["latin"].text).groups()
