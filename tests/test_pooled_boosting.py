@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 
@@ -78,3 +79,11 @@ def test_a_long_fit_leaves_no_margins_cached_or_on_disk(spark, training):
 def test_impossible_settings_are_refused(training, wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
         training.fit(Boosting(**wrong))
+
+
+def test_shallow_trees_do_not_each_cache_all_rows_again(spark, monkeypatch):
+    rows = spark.range(2000).selectExpr("randn(1) x", "int(rand(50) < 0.5) target")
+    training, cached, persist = TrainingSet(rows, ["x"]), [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda *given: cached.append(given) or persist(*given))
+    assert len(training.fit(Boosting(n_estimators=8)).trees) == 8
+    assert len(cached) <= 3
