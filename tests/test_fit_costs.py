@@ -31,3 +31,33 @@ def test_two_features_share_each_pass_over_a_block(monkeypatch):
     request = (list(range(19)), None, np.zeros((0, 3), int), np.zeros(1, int))
     [totals] = tally(32, {0: request}, [block])
     assert len(passes) == 10 and (totals[0][:, 0, 0] == 50 + 50j).all()
+
+
+@pytest.mark.parametrize("draw", [None, 0])
+def test_a_root_is_tallied_from_bin_sizes_that_were_counted_once(monkeypatch, draw):
+    random = np.random.default_rng(5)
+    bins, signs = random.integers(0, 20, (3, 500), np.uint8), random.choice(np.int8([-1, 1]), 500)
+    drawn, margins = random.random(500) < 0.8, random.normal(size=500)
+    block = residuals.unpack([part.tobytes() for part in (bins, signs, np.packbits(drawn))])
+    counted, sizes = [], residuals._bin_sizes
+    monkeypatch.setattr(residuals, "_bin_sizes", lambda x, n: counted.extend(x[0]) or sizes(x, n))
+    request = ([2, 0, 1], draw, np.zeros((0, 3), int), np.zeros(1, int))
+    [totals] = tally(32, {0: request, 1: request}, [block | {"margins": {0: margins, 1: margins}}])
+    rows, expected = np.flatnonzero(drawn | (draw is None)), np.zeros((3, 1, 32), complex)
+    for row in rows:
+        expected[range(3), 0, bins[[2, 0, 1], row]] += 1 + 2j * (signs[row] - np.tanh(margins[row]))
+    np.testing.assert_allclose([totals[0], totals[1]], [expected] * 2, rtol=0, atol=1e-12)
+    assert len(counted) == 500 - len(rows)
+
+
+@pytest.mark.parametrize("n_splits", [0, 1, 127, 300])
+def test_rows_end_where_a_walk_down_the_tree_ends(n_splits):
+    random = np.random.default_rng(7)
+    bins = random.integers(0, 32, (9, 200), np.uint8)
+    features, limits = random.integers(0, 9, n_splits), random.integers(8, 24, n_splits)
+    ends = residuals.leaves(bins, np.column_stack([np.arange(n_splits), features, limits]))
+    for row, end in zip(bins.T, ends, strict=True):
+        node = 0
+        while node < n_splits:
+            node = 2 * node + 1 + (row[features[node]] > limits[node])
+        assert end == node
